@@ -4,8 +4,7 @@ Each report is one ``groupBy().agg()`` that Spark plans as a partial
 aggregation before the shuffle, so a hot key (one product on a tenth of all
 lines, one huge catering order) is combined on the map side and never
 gathers its rows in one task.  Shares over a grand total reuse the grouped
-result: the one-row total is aggregated from the groups and joined back by
-broadcast, which is safe because it is a single row.
+result: the total is a scalar subquery over the groups.
 
 Sums treat null quantities and prices as nothing; a group whose values are
 all null reports 0 units.
@@ -31,9 +30,14 @@ def _pct(part: Column, total: Column, places: int) -> Column:
 
 
 def _with_grand_totals(groups: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Attach the grand total of each measure as ``<measure>_total`` to every group row."""
-    totals = groups.agg(*[F.sum(m).alias(f"{m}_total") for m in measures])
-    return groups.crossJoin(F.broadcast(totals))
+    """Attach the grand total of each measure as ``<measure>_total`` to every group row.
+
+    The total is a scalar subquery over the grouped rows: Spark computes the
+    one-row sum first and uses it as a value, with no join.
+    """
+    return groups.select(
+        "*", *[groups.select(F.sum(m)).scalar().alias(f"{m}_total") for m in measures]
+    )
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:

@@ -259,4 +259,73 @@ HOURLY_ROLLUP = SALES + _rollup("sales") + "SELECT * FROM hourly"
 HOURLY_FEATURES = SALES + _rollup("sales") + f"SELECT *, {_lags()} FROM hourly"
 
 
-__all__ = [name for name in dir() if name.isupper() and not name.startswith("_")]
+# Feature rows numbered in time order with n and the fold test size t = n // 6.
+_INDEXED = HOURLY_FEATURES.replace(
+    f"SELECT *, {_lags()} FROM hourly", f", feats AS (SELECT *, {_lags()} FROM hourly)"
+) + """
+, indexed AS (
+  SELECT *, row_number() OVER (ORDER BY order_timestamp_hour) - 1 AS idx,
+         count(*) OVER () AS n, count(*) OVER () // 6 AS t
+  FROM feats)
+, roles AS (
+  SELECT indexed.*, f.fold,
+         CASE WHEN idx >= n - (6 - f.fold) * t THEN 'test' ELSE 'train' END AS role
+  FROM indexed, (SELECT unnest(range(1, 6)) AS fold) f
+  WHERE idx < n - (5 - f.fold) * t)
+"""
+
+EXPANDING_FOLDS = _INDEXED + """
+SELECT order_timestamp_hour, CAST(fold AS INTEGER) AS fold, role FROM roles
+"""
+
+LEADING_FRACTION_SPLIT = _INDEXED + """
+SELECT order_timestamp_hour, CAST(idx AS BIGINT) AS row_number,
+       CASE WHEN idx < floor(0.8 * n) THEN 'train' ELSE 'holdout' END AS role
+FROM indexed
+"""
+
+FOLD_IQR_OUTLIER_FILTER = _INDEXED + """
+, fences AS (
+  SELECT fold, count(*) AS train_rows,
+         quantile_cont(total_quantity, 0.25) AS q1, quantile_cont(total_quantity, 0.75) AS q3
+  FROM roles WHERE role = 'train' GROUP BY fold)
+SELECT f.fold::INTEGER AS fold, f.train_rows::BIGINT AS train_rows,
+       count(*) FILTER (WHERE r.total_quantity < f.q1 - 1.5 * (f.q3 - f.q1)
+                           OR r.total_quantity > f.q3 + 1.5 * (f.q3 - f.q1))::BIGINT AS removed_rows,
+       f.q1, f.q3, f.q1 - 1.5 * (f.q3 - f.q1) AS lower_fence, f.q3 + 1.5 * (f.q3 - f.q1) AS upper_fence
+FROM fences f JOIN roles r ON r.fold = f.fold AND r.role = 'train'
+GROUP BY f.fold, f.train_rows, f.q1, f.q3 ORDER BY f.fold
+"""
+
+TARGET_OUTLIER_FLAGS = _INDEXED + """
+, train AS (SELECT * FROM indexed WHERE idx < floor(0.8 * n))
+, q AS (SELECT quantile_cont(total_quantity, 0.25) AS q1, quantile_cont(total_quantity, 0.75) AS q3 FROM train)
+SELECT order_timestamp_hour, total_quantity,
+       (total_quantity < q1 - 1.5 * (q3 - q1) OR total_quantity > q3 + 1.5 * (q3 - q1)) AS is_outlier,
+       q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+FROM train, q
+"""
+
+_ALL_LAG = ["hour", "month", "day_of_week"] + [f"lag_{m}_{k}" for m in _LAGGED for k in (1, 3, 5)]
+
+STANDARDIZE_FEATURES = _INDEXED + """
+, long AS (SELECT fold, feature, CAST(value AS DOUBLE) AS value FROM (
+    SELECT fold, """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _ALL_LAG) + """
+    FROM roles WHERE role = 'train')
+  UNPIVOT (value FOR feature IN (""" + ", ".join(_ALL_LAG) + """)))
+SELECT CAST(fold AS INTEGER) AS fold, feature, avg(value) AS mean, stddev_pop(value) AS std
+FROM long GROUP BY fold, feature
+"""
+
+HOUR_MEAN_BASELINE_BACKTEST = _INDEXED + """
+, per_hour AS (SELECT fold, hour, avg(total_quantity) AS hm FROM roles WHERE role = 'train' GROUP BY fold, hour)
+, overall AS (SELECT fold, avg(total_quantity) AS fm, count(*) AS train_rows FROM roles WHERE role = 'train'
+              GROUP BY fold)
+, scored AS (
+  SELECT r.fold, r.total_quantity - coalesce(p.hm, o.fm) AS e, o.train_rows
+  FROM roles r LEFT JOIN per_hour p ON p.fold = r.fold AND p.hour = r.hour JOIN overall o ON o.fold = r.fold
+  WHERE r.role = 'test')
+SELECT CAST(fold AS INTEGER) AS fold, CAST(any_value(train_rows) AS BIGINT) AS train_rows,
+       CAST(count(*) AS BIGINT) AS test_rows, avg(e * e) AS mse, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+FROM scored GROUP BY fold ORDER BY fold
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ovenflow.plans import duckdb_sql as sql
-from ovenflow.plans import features, sales
+from ovenflow.plans import features, forecast, sales
 from tests.conftest import assert_same_rows, rows_of, run_duckdb, spark_rows
 
 CASES = {
@@ -48,3 +48,24 @@ def test_matches_sql(spark, request, dataset, name):
     expected = run_duckdb(query, data_dir)
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(spark_rows(actual), rows_of(expected), ordered=ordered, tol=1e-9)
+
+
+FORECAST_CASES = {
+    "expanding_folds": (forecast.expanding_folds, sql.EXPANDING_FOLDS),
+    "leading_fraction_split": (forecast.leading_fraction_split, sql.LEADING_FRACTION_SPLIT),
+    "fold_iqr_outlier_filter": (forecast.fold_iqr_outlier_filter, sql.FOLD_IQR_OUTLIER_FILTER),
+    "target_outlier_flags": (forecast.target_outlier_flags, sql.TARGET_OUTLIER_FLAGS),
+    "standardize_features": (forecast.standardize_features, sql.STANDARDIZE_FEATURES),
+    "hour_mean_baseline_backtest": (forecast.hour_mean_baseline_backtest, sql.HOUR_MEAN_BASELINE_BACKTEST),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("name", sorted(FORECAST_CASES))
+def test_forecast_matches_sql(spark, request, dataset, name):
+    data_dir = request.getfixturevalue(dataset)
+    job, query = FORECAST_CASES[name]
+    actual = job(spark, data_dir)
+    expected = run_duckdb(query, data_dir)
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(spark_rows(actual), rows_of(expected), tol=1e-7)
