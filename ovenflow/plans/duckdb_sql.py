@@ -329,3 +329,34 @@ SELECT CAST(fold AS INTEGER) AS fold, CAST(any_value(train_rows) AS BIGINT) AS t
        CAST(count(*) AS BIGINT) AS test_rows, avg(e * e) AS mse, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
 FROM scored GROUP BY fold ORDER BY fold
 """
+
+
+_NUMERIC_JSON = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def _request_field(f: str) -> str:
+    text = f"trim(json_extract_string(j, '$.{f}'))"
+    return (
+        f"CASE WHEN json_type(j, '$.{f}') IN {_NUMERIC_JSON} "
+        f"OR (json_type(j, '$.{f}') = 'VARCHAR' AND regexp_full_match({text}, "
+        r"'[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')) "
+        f"THEN CAST({text} AS DOUBLE) END AS {f}"
+    )
+
+
+# Request features as doubles and validity; the free-text error is left out.
+REQUEST_FEATURES_CHECK = f"""
+WITH p AS (
+  SELECT request_id,
+         CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+  FROM predict_requests),
+f AS (SELECT request_id, {_request_field('hour')}, {_request_field('day_of_week')}, {_request_field('month')}
+      FROM p)
+SELECT request_id,
+       CASE WHEN hour IS NOT NULL AND day_of_week IS NOT NULL AND month IS NOT NULL THEN hour END AS hour,
+       CASE WHEN hour IS NOT NULL AND day_of_week IS NOT NULL AND month IS NOT NULL THEN day_of_week END
+         AS day_of_week,
+       CASE WHEN hour IS NOT NULL AND day_of_week IS NOT NULL AND month IS NOT NULL THEN month END AS month,
+       coalesce(hour IS NOT NULL AND day_of_week IS NOT NULL AND month IS NOT NULL, false) AS is_valid
+FROM f
+"""

@@ -53,30 +53,40 @@ def _clean(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Tokenise data lines against their file's header.
+def header_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, header``: the first line of every file, as given."""
+    return lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
 
-    Returns one row per non-blank data line with ``line_id, file_name, line_no,
-    line`` (as given), the 12 raw field values as text and ``reason`` (null when
-    the line is well formed).
-    """
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines after the header."""
     text = _clean(F.col("line"))
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_hfile"),
-        F.transform(
-            split_csv_line(F.regexp_replace(text, "^" + BOM, "")), lambda f: unquote(f)
-        ).alias("_names"),
+    return lines.where((F.col("line_no") > 1) & (strip_space(text) != ""))
+
+
+def tokenise(with_header: DataFrame) -> DataFrame:
+    """Tokenise data lines that carry their file's header text in ``header``.
+
+    Returns ``line_id, file_name, line_no, line`` (as given), the 12 raw field
+    values as text, and ``reason`` (null when the line is well formed).
+    """
+    names = F.transform(
+        split_csv_line(F.regexp_replace(_clean(F.col("header")), "^" + BOM, "")), lambda f: unquote(f)
     )
-    data = lines.where((F.col("line_no") > 1) & (strip_space(text) != "")).select(
-        "line_id", "file_name", "line_no", "line", split_csv_line(text).alias("_fields")
+    staged = with_header.select(
+        "line_id",
+        "file_name",
+        "line_no",
+        "line",
+        split_csv_line(_clean(F.col("line"))).alias("_fields"),
+        F.when(F.col("header").isNotNull(), names).alias("_names"),
     )
-    joined = data.join(headers, data["file_name"] == headers["_hfile"], "left")
 
     def raw(name: str) -> Column:
         pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
         return F.when(pos > 0, unquote(F.try_element_at(F.col("_fields"), pos)))
 
-    values = joined.select(
+    values = staged.select(
         "line_id",
         "file_name",
         "line_no",
@@ -86,7 +96,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
     bad_type = F.lit(False)
     for c in ID_COLUMNS:
-        bad_type = bad_type | ~F.coalesce(is_whole_number_text(F.col(c)) & F.col(c).try_cast("bigint").isNotNull(), F.lit(False))
+        whole = is_whole_number_text(F.col(c)) & F.col(c).try_cast("bigint").isNotNull()
+        bad_type = bad_type | ~F.coalesce(whole, F.lit(False))
     for c in NUMBER_COLUMNS:
         v = F.col(c)
         bad_type = bad_type | ((F.coalesce(v, F.lit("")) != "") & ~F.coalesce(is_number_text(v), F.lit(False)))
@@ -94,6 +105,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return values.select("*", reason.alias("reason")).drop("_bad_count")
 
 
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """Tokenise every data line of a table of export lines against its file's header."""
+    data = data_lines(lines)
+    headers = header_lines(lines).withColumnRenamed("file_name", "_hfile")
+    joined = data.join(headers, data["file_name"] == headers["_hfile"], "left").drop("_hfile")
+    return tokenise(joined)
+
+
 def typed_lines(parsed: DataFrame) -> DataFrame:
     """Typed order-line columns of tokenised lines: ids bigint, numbers double, empty text null."""
 
