@@ -75,7 +75,7 @@ class BoostedTrees:
             maxBins=self.max_bins,
             seed=self.seed,
             checkpointInterval=10,
-            cacheNodeIds=True,
+            cacheNodeIds=False,
         )
 
     def fit(self, train: DataFrame, features: list[str], label: str) -> PipelineModel:

@@ -3,8 +3,8 @@
 Each report is one ``groupBy().agg()`` that Spark plans as a partial
 aggregation before the shuffle, so a hot key (one product on a tenth of all
 lines, one huge catering order) is combined on the map side and never
-gathers its rows in one task.  Shares over a grand total reuse the grouped
-result: the total is a scalar subquery over the groups.
+gathers its rows in one task.  Shares over a grand total are taken over the
+grouped rows, so the lines are read once.
 
 Sums treat null quantities and prices as nothing; a group whose values are
 all null reports 0 units.
@@ -32,12 +32,13 @@ def _pct(part: Column, total: Column, places: int) -> Column:
 def _with_grand_totals(groups: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Attach the grand total of each measure as ``<measure>_total`` to every group row.
 
-    The total is a scalar subquery over the grouped rows: Spark computes the
-    one-row sum first and uses it as a value, with no join.
+    The total is a window over the already aggregated groups, whose count is
+    the number of distinct dimension values (a few dozen), so the input lines
+    are scanned once; a subquery or join on the totals would aggregate the
+    lines a second time.
     """
-    return groups.select(
-        "*", *[groups.select(F.sum(m)).scalar().alias(f"{m}_total") for m in measures]
-    )
+    everything = Window.partitionBy()
+    return groups.select("*", *[F.sum(m).over(everything).alias(f"{m}_total") for m in measures])
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:

@@ -360,3 +360,5 @@ SELECT request_id,
        coalesce(hour IS NOT NULL AND day_of_week IS NOT NULL AND month IS NOT NULL, false) AS is_valid
 FROM f
 """
+
+DEDUPE_ORDER_LINES = "SELECT DISTINCT ON (pizza_id) * FROM order_lines"

@@ -22,9 +22,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ovenflow.operators import cleaning, features, scoring
 from ovenflow.sources import csv_exports
 from ovenflow.sources.tables import CSV_LINES, ORDER_LINES, PREDICT_REQUESTS
-from ovenflow.streaming.sinks import read_batches, upsert_partitions, with_date_partition, write_batch
+from ovenflow.streaming.sinks import read_batches, upsert_partitions, with_month_partition, write_batch
 
-BUCKET_DAY = "bucket_day"
+BUCKET_MONTH = "bucket_month"
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -60,7 +60,7 @@ def hourly_rollup_stream(
 
     The running totals per hour live in the aggregation state and every
     micro-batch emits the hours it changed (update mode), which replace their
-    old rows inside the touched day partitions.  There is no watermark: a
+    old rows inside the touched month partitions.  There is no watermark: a
     line arriving after later hours still updates its own hour.  The state
     holds one row per hour ever seen, a size set by the time span, not by the
     number of lines.
@@ -72,11 +72,11 @@ def hourly_rollup_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(
-            with_date_partition(batch, features.HOUR_KEY, BUCKET_DAY),
+            with_month_partition(batch, features.HOUR_KEY, BUCKET_MONTH),
             batch_id,
             table,
             features.HOUR_KEY,
-            BUCKET_DAY,
+            BUCKET_MONTH,
             staging,
         )
 
@@ -86,7 +86,7 @@ def hourly_rollup_stream(
 
 def read_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly table kept by ``hourly_rollup_stream``."""
-    return spark.read.parquet(os.path.join(out_dir, "hourly")).drop(BUCKET_DAY)
+    return spark.read.parquet(os.path.join(out_dir, "hourly")).drop(BUCKET_MONTH)
 
 
 # CSV export ingest -----------------------------------------------------------
@@ -95,20 +95,6 @@ _WITH_HEADER = T.StructType(CSV_LINES.fields + [T.StructField("header", T.String
 _HEADER_STATE = T.StructType([T.StructField("header", T.StringType())])
 
 
-def _attach_header(key, batches, state):
-    """Remember each file's header line and attach it to the file's data lines."""
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True).sort_values("line_no", kind="stable")
-    header = state.get[0] if state.exists else None
-    first = pdf[pdf["line_no"] == 1]
-    if len(first):
-        header = first["line"].iloc[0]
-        state.update((header,))
-    data = pdf[pdf["line_no"] > 1]
-    if len(data):
-        yield data.assign(header=header)[_WITH_HEADER.names]
-
-
 def export_ingest_stream(
     spark: SparkSession,
     source_dir: str,
@@ -122,9 +108,23 @@ def export_ingest_stream(
     in a later micro-batch than their header are still mapped by name.  The
     state holds one short string per file.
     """
+    columns = _WITH_HEADER.names
+
+    def attach_header(key, batches, state):
+        """Remember each file's header line and attach it to the file's data lines."""
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
+        header = state.get[0] if state.exists else None
+        first = pdf[pdf["line_no"] == 1]
+        if len(first):
+            header = first["line"].iloc[0]
+            state.update((header,))
+        data = pdf[pdf["line_no"] > 1]
+        if len(data):
+            yield data.assign(header=header)[columns]
+
     lines = read_stream(spark, source_dir, CSV_LINES, max_files_per_trigger)
     with_header = lines.groupBy("file_name").applyInPandasWithState(
-        _attach_header, _WITH_HEADER, _HEADER_STATE, "append", GroupStateTimeout.NoTimeout
+        attach_header, _WITH_HEADER, _HEADER_STATE, "append", GroupStateTimeout.NoTimeout
     )
     parsed_dir = os.path.join(out_dir, "lines")
     quarantine_dir = os.path.join(out_dir, "quarantine")

@@ -5,8 +5,9 @@ here produces the same files when called again with the same batch id:
 
 * ``write_batch`` writes a batch to its own ``batch_id=N`` folder with
   overwrite, the append sink for stateless outputs;
-* ``upsert_partitions`` replaces rows by key inside the date partitions a
-  batch touches, the sink for running aggregates emitted in update mode.
+* ``upsert_partitions`` replaces rows by key inside the partitions a batch
+  touches, the sink for running aggregates emitted in update mode.  Each
+  touched partition is rewritten as one file.
 """
 
 from __future__ import annotations
@@ -80,6 +81,7 @@ def upsert_partitions(
         merged.write.mode("overwrite").parquet(staging)
         (
             spark.read.parquet(staging)
+            .repartition(partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
@@ -90,5 +92,6 @@ def upsert_partitions(
         batch.unpersist()
 
 
-def with_date_partition(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    return df.withColumn(name, F.to_date(F.col(ts_col)))
+def with_month_partition(df: DataFrame, ts_col: str, name: str) -> DataFrame:
+    """Add the first day of the row's month as a partition column."""
+    return df.withColumn(name, F.trunc(F.to_date(F.col(ts_col)), "month"))
