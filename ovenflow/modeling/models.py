@@ -13,6 +13,9 @@
   ``alpha * l1_ratio * |w|_1 + alpha * (1 - l1_ratio) / 2 * |w|^2`` of the
   unscaled problem is passed as ``regParam = alpha * l1_ratio + alpha * (1 -
   l1_ratio) * s`` and ``elasticNetParam = alpha * l1_ratio / regParam``.
+  The normal-equation solver gathers the feature covariance in one pass over
+  the rows and solves the penalised problem on that small matrix, so a fit
+  is one distributed job whatever the row count (up to 4096 features).
 * ``RbfSvr`` - support-vector regression with an RBF kernel, approximated by
   random Fourier features (Rahimi and Recht, 2007) so it scales linearly in
   the rows.  The epsilon-insensitive primal is solved by iteratively
@@ -110,7 +113,7 @@ class ElasticNet:
             fitIntercept=True,
             maxIter=self.max_iter,
             tol=self.tol,
-            solver="l-bfgs",
+            solver="normal",
         )
         return Pipeline(stages=[_assembler(features), lr]).fit(train)
 
