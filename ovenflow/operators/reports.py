@@ -206,3 +206,22 @@ def token_demand(
         .where(F.col("quantity") > F.lit(threshold))
         .orderBy(F.desc("quantity"), F.asc(name))
     )
+
+
+def basket_sizes(lines: DataFrame, order_key: str = "order_id", line_key: str = "pizza_id") -> DataFrame:
+    """Orders per basket size: for each count of distinct lines in an order, the orders and their units.
+
+    Lines are first made unique by ``line_key`` (re-exported copies count once);
+    the per-order aggregate shuffles on the order id, and the second one only
+    sees one row per order.
+    """
+    per_order = (
+        lines.dropDuplicates([line_key])
+        .groupBy(order_key)
+        .agg(F.count(F.lit(1)).alias("lines"), _units().alias("units"))
+    )
+    return (
+        per_order.groupBy("lines")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").cast("bigint").alias("quantity"))
+        .orderBy("lines")
+    )

@@ -362,3 +362,19 @@ FROM f
 """
 
 DEDUPE_ORDER_LINES = "SELECT DISTINCT ON (pizza_id) * FROM order_lines"
+
+PRODUCT_REVENUE_SHARE = SALES + """
+, g AS (SELECT pizza_name_id, sum(total_price) AS rev, sum(quantity) AS qty FROM sales GROUP BY pizza_name_id)
+SELECT pizza_name_id, CAST(rev AS DOUBLE) AS revenue,
+       CAST(round(100 * CAST(rev AS DECIMAL(38,2)) / sum(rev) OVER (), 2) AS DOUBLE) AS revenue_pct,
+       CAST(qty AS BIGINT) AS quantity,
+       CAST(round(100 * CAST(qty AS DECIMAL(38,2)) / sum(qty) OVER (), 2) AS DOUBLE) AS quantity_pct
+FROM g ORDER BY revenue DESC, quantity DESC, pizza_name_id
+"""
+
+ORDER_BASKET_SIZES = SALES + """
+, lines AS (SELECT DISTINCT ON (pizza_id) * FROM sales)
+, per_order AS (SELECT order_id, count(*) AS lines, coalesce(sum(quantity), 0) AS units FROM lines GROUP BY order_id)
+SELECT lines, CAST(count(*) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS quantity
+FROM per_order GROUP BY lines ORDER BY lines
+"""

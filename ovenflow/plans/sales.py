@@ -50,6 +50,16 @@ def category_size_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.revenue_share(sales(spark, data_dir), ["category", "size"])
 
 
+def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units per product code with shares of the grand total."""
+    return reports.revenue_share(sales(spark, data_dir), ["pizza_name_id"])
+
+
+def order_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have each number of distinct lines, and their units."""
+    return reports.basket_sizes(sales(spark, data_dir))
+
+
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_hour_demand(sales(spark, data_dir))
 

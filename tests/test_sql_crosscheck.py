@@ -18,6 +18,8 @@ CASES = {
     "sales_totals": (sales.sales_totals, sql.SALES_TOTALS, False),
     "category_size_revenue_share": (sales.category_size_revenue_share, sql.CATEGORY_SIZE_REVENUE_SHARE, True),
     "weekday_hour_demand": (sales.weekday_hour_demand, sql.WEEKDAY_HOUR_DEMAND, True),
+    "product_revenue_share": (sales.product_revenue_share, sql.PRODUCT_REVENUE_SHARE, True),
+    "order_basket_sizes": (sales.order_basket_sizes, sql.ORDER_BASKET_SIZES, True),
     "daily_demand": (sales.daily_demand, sql.DAILY_DEMAND, True),
     "monthly_demand": (sales.monthly_demand, sql.MONTHLY_DEMAND, True),
     "hour_size_demand": (sales.hour_size_demand, sql.HOUR_SIZE_DEMAND, True),
