@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from ovenflow.operators.features import FEATURE_SETS, HOUR_KEY, TARGET
 from ovenflow.plans.features import feature_table
 from ovenflow.plans.sales import sales
 from ovenflow.session import run_path
+from ovenflow.sources.sinks import write_parquet
 
 CALENDAR_SET = {"no_lag": FEATURE_SETS["no_lag"]}
 MODEL_FILE = "model"
@@ -211,15 +213,20 @@ def fit_final_model(data: bt.IndexedFeatures, out_dir: str, model: BoostedTrees
 
 
 def train_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backtest boosted trees on calendar features, then refit on all rows and save the model."""
+    """Backtest boosted trees on calendar features, then refit on all rows and save the model.
+
+    The refit on all rows does not depend on the fold fits, so it is submitted
+    at the same time and the two run as concurrent Spark jobs.
+    """
     out_dir = out_dir or run_path(spark, "train_final_model")
     data = indexed_features(spark, data_dir, out_dir)
-    preds = bt.run_backtests(data, [BoostedTrees()], CALENDAR_SET, out_dir)
-    errors = bt.fold_errors(preds, data.plan).select("fold", "train_rows", "test_rows", "mse", "mae", "rmse")
-    errors = errors.orderBy("fold").persist()
-    errors.count()
-    fit_final_model(data, out_dir)
-    return errors
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        final = pool.submit(fit_final_model, data, out_dir)
+        preds = bt.run_backtests(data, [BoostedTrees()], CALENDAR_SET, out_dir)
+        errors = bt.fold_errors(preds, data.plan).select("fold", "train_rows", "test_rows", "mse", "mae", "rmse")
+        errors = write_parquet(errors.orderBy("fold"), os.path.join(out_dir, "fold_errors"))
+        final.result()
+    return errors.orderBy("fold")
 
 
 __all__ = [

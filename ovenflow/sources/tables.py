@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_LINES = T.StructType(
@@ -79,16 +80,16 @@ def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed order-line CSV files with the declared ``ORDER_LINES`` schema.
-
-    Columns are bound by header name, so files whose columns come in another
-    order still load correctly.  Malformed numbers become null instead of
-    failing the job; the cleaning step reports them.
+    """Read headed order-line CSV files and type them with the declared ``ORDER_LINES`` schema.
+
+    Every field is read as text under the header's names, then each declared
+    column is selected by name and cast, so the column order of the files does
+    not matter (Spark takes the names from the first file's header, so all
+    files of one call must share a column order).  Malformed numbers become
+    null instead of failing the job; the cleaning step reports them.  Exports
+    whose files differ in column order go through ``csv_exports`` instead.
     """
-    return (
-        spark.read.schema(ORDER_LINES)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return text.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields]
     )
