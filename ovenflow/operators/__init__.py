@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, reports, profiles, hourly features and scoring."""

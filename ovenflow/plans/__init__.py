@@ -1,0 +1 @@
+"""End-to-end jobs over a folder of input tables, one function of (spark, data_dir) per job."""

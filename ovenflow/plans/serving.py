@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ovenflow.modeling import backtest as bt
 from ovenflow.operators import scoring
 from ovenflow.plans import forecast
+from ovenflow.plans.features import feature_table
+from ovenflow.plans.sales import sales
 from ovenflow.session import run_path
 from ovenflow.sources.sinks import write_parquet
 from ovenflow.sources.tables import read_predict_requests
@@ -34,7 +36,7 @@ def validate_prediction_requests(spark: SparkSession, data_dir: str, out_dir: st
 
 def demand_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Fit the final demand model on the order lines and return where it was saved."""
-    data = bt.index_features(forecast.feature_table(forecast.sales(spark, data_dir), out_dir, preview=False))
+    data = bt.index_features(feature_table(sales(spark, data_dir), out_dir, preview=False))
     return forecast.fit_final_model(data, out_dir)
 
 

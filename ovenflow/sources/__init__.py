@@ -1,0 +1 @@
+"""Readers with declared schemas, table writers and the CSV export ingest."""
