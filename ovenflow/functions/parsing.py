@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day first, 1-2 digit day and month, 4-digit year, one separator used twice.
-DAY_FIRST_DATE = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4})$"
-# Time of day, 1-2 digit hour.
-TIME_OF_DAY = r"^(\d{1,2}):(\d{2}):(\d{2})$"
-# A full date-time whose time part is used.
-DATE_TIME = r"^\d{4}-\d{2}-\d{2} (\d{2}):(\d{2}):(\d{2})$"
+DAY_FIRST_DATE = r"^\d{1,2}([/-])\d{1,2}\1\d{4}$"
+# Time of day with 1-2 digit hour 0-23 and minute and second 0-59.
+TIME_OF_DAY = r"^([01]?\d|2[0-3]):[0-5]\d:[0-5]\d$"
+# A full date-time whose time part (hour 00-23) is used.
+DATE_TIME = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 # A decimal number with optional sign, fraction and exponent.
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # A whole number with optional sign.
@@ -33,37 +33,41 @@ def strip_space(c: str | Column) -> Column:
 
 
 def parse_day_first_date(c: str | Column) -> Column:
-    """``d/M/yyyy`` or ``d-M-yyyy`` text to a date; null if malformed or impossible."""
+    """``d/M/yyyy`` or ``d-M-yyyy`` text to a date; null if malformed or impossible.
+
+    The pattern check fixes the shape; one strict date parse then rejects
+    impossible days such as 31 February.
+    """
     s = strip_space(c)
-    day = F.regexp_extract(s, DAY_FIRST_DATE, 1)
-    month = F.regexp_extract(s, DAY_FIRST_DATE, 3)
-    year = F.regexp_extract(s, DAY_FIRST_DATE, 4)
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(s.rlike(DAY_FIRST_DATE), F.try_to_date(iso, "yyyy-M-d"))
+    return F.when(s.rlike(DAY_FIRST_DATE), F.try_to_date(F.regexp_replace(s, "-", "/"), "d/M/yyyy"))
 
 
-def time_of_day_parts(c: str | Column) -> tuple[Column, Column, Column]:
-    """Hour, minute and second of a time of day; all null unless the time is valid.
+def time_of_day_text(c: str | Column) -> Column:
+    """A valid time of day as ``H:mm:ss`` text, else null.
 
     Accepts ``H:mm:ss``, ``HH:mm:ss`` and the time part of
-    ``yyyy-MM-dd HH:mm:ss``, with hour 0-23 and minute and second 0-59.
+    ``yyyy-MM-dd HH:mm:ss``; the patterns themselves bound hour, minute and
+    second, so no part has to be checked twice.
     """
     s = strip_space(c)
+    return F.when(s.rlike(TIME_OF_DAY), s).when(s.rlike(DATE_TIME), F.substring(s, 12, 8))
 
-    def part(i: int) -> Column:
-        return F.coalesce(
-            F.when(s.rlike(TIME_OF_DAY), F.regexp_extract(s, TIME_OF_DAY, i)),
-            F.when(s.rlike(DATE_TIME), F.regexp_extract(s, DATE_TIME, i)),
-        ).cast("int")
 
-    h, m, sec = part(1), part(2), part(3)
-    ok = (h <= 23) & (m <= 59) & (sec <= 59)
-    return F.when(ok, h), F.when(ok, m), F.when(ok, sec)
+def time_of_day(c: str | Column) -> Column:
+    """A valid time of day as a wall-clock timestamp on 1970-01-01, else null.
+
+    One parse of one validated text; hour, minute and the offset into the day
+    are read from it, so a plan that filters and projects on the time parses
+    it once in each.
+    """
+    text = time_of_day_text(c)
+    return F.to_timestamp_ntz(F.concat(F.lit("1970-01-01 "), text), F.lit("yyyy-MM-dd H:mm:ss"))
 
 
-def combine_day_and_time(day: Column, h: Column, m: Column, s: Column) -> Column:
-    """Wall-clock timestamp from a date and time parts; null if any part is null."""
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), h, m, s)
+def combine_day_and_time(day: Column, time: Column) -> Column:
+    """Wall-clock timestamp of a date and a ``time_of_day``; null if either is null."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return day.cast("timestamp_ntz") + (time - epoch)
 
 
 def hour_bucket(day: Column, h: Column) -> Column:

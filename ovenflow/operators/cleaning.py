@@ -23,7 +23,8 @@ from ovenflow.functions.parsing import (
     parse_day_first_date,
     round_cents,
     round_units,
-    time_of_day_parts,
+    time_of_day,
+    time_of_day_text,
 )
 
 CANONICAL_COLUMNS = [
@@ -51,23 +52,19 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
     ``hour`` comes from the time alone, so it survives a bad date;
     ``day_of_week`` (1 = Sunday) and ``month`` need the full timestamp.
     """
-    day = parse_day_first_date("order_date")
-    h, m, s = time_of_day_parts("order_time")
     staged = raw.select(
         "pizza_id",
         "order_id",
         "pizza_name_id",
-        day.alias("order_day"),
-        h.alias("_h"),
-        m.alias("_m"),
-        s.alias("_s"),
+        parse_day_first_date("order_date").alias("order_day"),
+        time_of_day("order_time").alias("_t"),
         F.col("pizza_size").alias("size"),
         F.col("pizza_category").alias("category"),
         F.col("pizza_ingredients").alias("ingredients"),
         round_units("quantity").alias("quantity"),
         round_cents("total_price").alias("total_price"),
     )
-    ts = combine_day_and_time(F.col("order_day"), F.col("_h"), F.col("_m"), F.col("_s"))
+    ts = combine_day_and_time(F.col("order_day"), F.col("_t"))
     return staged.select(
         "pizza_id",
         "order_id",
@@ -76,7 +73,7 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
         ts.alias("order_ts"),
         F.dayofweek(ts).alias("day_of_week"),
         F.month(ts).alias("month"),
-        F.col("_h").alias("hour"),
+        F.hour("_t").alias("hour"),
         "size",
         "category",
         "ingredients",
@@ -91,9 +88,8 @@ def quarantine_order_lines(raw: DataFrame) -> DataFrame:
     ``reason`` is ``date``, ``time`` or ``both``.  Together with the rows that
     keep a timestamp this covers every input row exactly once.
     """
-    day = parse_day_first_date("order_date")
-    h, _, _ = time_of_day_parts("order_time")
-    bad_day, bad_time = day.isNull(), h.isNull()
+    bad_day = parse_day_first_date("order_date").isNull()
+    bad_time = time_of_day_text("order_time").isNull()
     reason = (
         F.when(bad_day & bad_time, "both").when(bad_day, "date").when(bad_time, "time")
     )
