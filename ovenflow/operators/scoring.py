@@ -23,8 +23,13 @@ SCORED_COLUMNS = ["request_id", *REQUEST_FEATURES, "predicted_quantity"]
 
 
 def validate_requests(requests: DataFrame, body: str = "body", key: str = "request_id") -> DataFrame:
-    """One row per request: the three features as doubles when valid, else an error text."""
-    staged = requests.select(key, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_p"))
+    """One row per request: the three features as doubles when valid, else an error text.
+
+    The JSON body is parsed inside a generator, so a filter on ``is_valid``
+    pushed below the projection reuses that one parse.
+    """
+    parsed = F.struct(F.col(body).alias("_body"), parse_body(F.col(body)).alias("_p"))
+    staged = requests.select(key, F.inline(F.array(parsed)))
     error = body_error(F.col("_body"), F.col("_p"))
     checked = staged.select(key, "_p", error.alias("error"))
     valid = F.col("error").isNull()

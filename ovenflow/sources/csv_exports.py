@@ -34,6 +34,7 @@ BOM = "\ufeff"
 ID_COLUMNS = ["pizza_id", "order_id"]
 NUMBER_COLUMNS = ["quantity", "unit_price", "total_price"]
 
+CSV_LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 OUTPUT_COLUMNS = [f.name for f in ORDER_LINES.fields] + ["file_name", "line_no"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
@@ -53,9 +54,14 @@ def _clean(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def header_names(header: Column) -> Column:
+    """Column names of a header line: byte-order mark and carriage return removed, fields unquoted."""
+    return F.transform(split_csv_line(F.regexp_replace(_clean(header), "^" + BOM, "")), lambda f: unquote(f))
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
-    """``file_name, header``: the first line of every file, as given."""
-    return lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    """``file_name, names``: the column names of every file's first line."""
+    return lines.where(F.col("line_no") == 1).select("file_name", header_names(F.col("line")).alias("names"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -64,45 +70,44 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (strip_space(text) != ""))
 
 
-def tokenise(with_header: DataFrame) -> DataFrame:
-    """Tokenise data lines that carry their file's header text in ``header``.
+def tokenise(with_names: DataFrame) -> DataFrame:
+    """Tokenise data lines that carry their file's column names in ``names``.
 
     Returns ``line_id, file_name, line_no, line`` (as given), the 12 raw field
-    values as text, and ``reason`` (null when the line is well formed).
+    values as text, and ``reason`` (null when the line is well formed).  The
+    split line comes out of a generator, so every line is tokenised once even
+    when later filters on ``reason`` are pushed down through the projections.
     """
-    names = F.transform(
-        split_csv_line(F.regexp_replace(_clean(F.col("header")), "^" + BOM, "")), lambda f: unquote(f)
-    )
-    staged = with_header.select(
+    values = F.transform(split_csv_line(_clean(F.col("line"))), lambda f: unquote(f))
+    staged = with_names.select(
         "line_id",
         "file_name",
         "line_no",
         "line",
-        split_csv_line(_clean(F.col("line"))).alias("_fields"),
-        F.when(F.col("header").isNotNull(), names).alias("_names"),
+        F.inline(F.array(F.struct(values.alias("_values"), F.col("names").alias("_names")))),
     )
 
     def raw(name: str) -> Column:
         pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        return F.when(pos > 0, unquote(F.try_element_at(F.col("_fields"), pos)))
+        return F.when(pos > 0, F.try_element_at(F.col("_values"), pos))
 
-    values = staged.select(
+    bad_count = F.size("_values") != F.coalesce(F.size("_names"), F.lit(-1))
+    bad_type = F.lit(False)
+    for c in ID_COLUMNS:
+        whole = is_whole_number_text(raw(c)) & raw(c).try_cast("bigint").isNotNull()
+        bad_type = bad_type | ~F.coalesce(whole, F.lit(False))
+    for c in NUMBER_COLUMNS:
+        v = raw(c)
+        bad_type = bad_type | ((F.coalesce(v, F.lit("")) != "") & ~F.coalesce(is_number_text(v), F.lit(False)))
+    reason = F.when(bad_count, "field_count").when(bad_type, "type")
+    return staged.select(
         "line_id",
         "file_name",
         "line_no",
         "line",
-        (F.size("_fields") != F.coalesce(F.size("_names"), F.lit(-1))).alias("_bad_count"),
         *[raw(f.name).alias(f.name) for f in ORDER_LINES.fields],
+        reason.alias("reason"),
     )
-    bad_type = F.lit(False)
-    for c in ID_COLUMNS:
-        whole = is_whole_number_text(F.col(c)) & F.col(c).try_cast("bigint").isNotNull()
-        bad_type = bad_type | ~F.coalesce(whole, F.lit(False))
-    for c in NUMBER_COLUMNS:
-        v = F.col(c)
-        bad_type = bad_type | ((F.coalesce(v, F.lit("")) != "") & ~F.coalesce(is_number_text(v), F.lit(False)))
-    reason = F.when(F.col("_bad_count"), "field_count").when(bad_type, "type")
-    return values.select("*", reason.alias("reason")).drop("_bad_count")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

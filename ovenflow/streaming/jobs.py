@@ -130,7 +130,10 @@ def export_ingest_stream(
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tokens = csv_exports.tokenise(csv_exports.data_lines(batch)).persist()
+        with_names = csv_exports.data_lines(batch).select(
+            *csv_exports.CSV_LINE_COLUMNS, csv_exports.header_names(F.col("header")).alias("names")
+        )
+        tokens = csv_exports.tokenise(with_names).persist()
         try:
             write_batch(csv_exports.typed_lines(tokens.where(F.col("reason").isNull())), batch_id, parsed_dir)
             write_batch(
