@@ -44,20 +44,29 @@ CANONICAL_COLUMNS = [
 ]
 
 
-def parse_order_lines(raw: DataFrame) -> DataFrame:
+def parse_order_lines(raw: DataFrame, parse_once: bool = False) -> DataFrame:
     """Type and parse raw order lines; one output row per input row.
 
     Quantity is rounded half away from zero to whole units and money to
     cents.  Size, category and ingredients are kept exactly as given.
     ``hour`` comes from the time alone, so it survives a bad date;
     ``day_of_week`` (1 = Sunday) and ``month`` need the full timestamp.
+
+    A filter on a parsed column is pushed below this projection, so the
+    filter and the projection would each parse the text.  ``parse_once``
+    routes the date and time parse through a generator, which filters do not
+    cross, so both read one parse; use it for rows filtered on ``order_ts``.
+    The generator is kept even when no parsed column is read, so leave it off
+    for reports that only sum units or revenue.
     """
+    day = parse_day_first_date("order_date").alias("order_day")
+    time = time_of_day("order_time").alias("_t")
+    parsed = [F.inline(F.array(F.struct(day, time)))] if parse_once else [day, time]
     staged = raw.select(
         "pizza_id",
         "order_id",
         "pizza_name_id",
-        parse_day_first_date("order_date").alias("order_day"),
-        time_of_day("order_time").alias("_t"),
+        *parsed,
         F.col("pizza_size").alias("size"),
         F.col("pizza_category").alias("category"),
         F.col("pizza_ingredients").alias("ingredients"),

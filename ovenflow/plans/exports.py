@@ -38,13 +38,13 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.quarantine_csv_lines(read_csv_lines(spark, data_dir))
 
 
-def unified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_sales(spark: SparkSession, data_dir: str, parse_once: bool = False) -> DataFrame:
     """Canonical sales frame over the order-line table and the well-formed export lines."""
-    table = cleaning.parse_order_lines(read_order_lines(spark, data_dir)).withColumn(
+    table = cleaning.parse_order_lines(read_order_lines(spark, data_dir), parse_once).withColumn(
         "source", F.lit("order_lines")
     )
     exported = csv_exports.ingest_csv_exports(read_csv_lines(spark, data_dir))
-    csv = cleaning.parse_order_lines(exported).withColumn("source", F.lit("csv_export"))
+    csv = cleaning.parse_order_lines(exported, parse_once).withColumn("source", F.lit("csv_export"))
     return table.unionByName(csv)
 
 
@@ -57,5 +57,5 @@ def unified_hourly_features(
 ) -> DataFrame:
     """The hourly feature table over both sales sources, written as Parquet."""
     out_dir = out_dir or run_path(spark, "unified_hourly_features")
-    return feature_table(unified_sales(spark, data_dir).drop("source"), out_dir, preview)
+    return feature_table(unified_sales(spark, data_dir, parse_once=True).drop("source"), out_dir, preview)
 

@@ -16,7 +16,7 @@ from ovenflow.sources.sinks import read_csv, write_csv, write_parquet
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units by size and category, total units and revenue for every hour with a sale."""
-    return features.hourly_rollup(sales(spark, data_dir))
+    return features.hourly_rollup(sales(spark, data_dir, parse_once=True))
 
 
 def feature_table(sales_frame: DataFrame, out_dir: str, preview: bool = True) -> DataFrame:
@@ -36,7 +36,7 @@ def build_hourly_features(
 ) -> DataFrame:
     """The feature job: raw order lines to the written 48-column hourly feature table."""
     out_dir = out_dir or run_path(spark, "build_hourly_features")
-    return feature_table(sales(spark, data_dir), out_dir, preview)
+    return feature_table(sales(spark, data_dir, parse_once=True), out_dir, preview)
 
 
 def feature_schema(table: DataFrame) -> T.StructType:
@@ -47,7 +47,7 @@ def feature_schema(table: DataFrame) -> T.StructType:
 def export_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table as a headed CSV folder and read it back with declared types."""
     out_dir = out_dir or run_path(spark, "export_feature_table")
-    table = features.hourly_features(sales(spark, data_dir))
+    table = features.hourly_features(sales(spark, data_dir, parse_once=True))
     schema = feature_schema(table)
     path = os.path.join(out_dir, "features_csv")
     write_csv(table, path)

@@ -34,7 +34,7 @@ FEATURE_NAMES_FILE = "feature_names.json"
 
 def indexed_features(spark: SparkSession, data_dir: str, out_dir: str) -> bt.IndexedFeatures:
     """Build, write and number the feature table of the order lines."""
-    table = feature_table(sales(spark, data_dir), out_dir, preview=False)
+    table = feature_table(sales(spark, data_dir, parse_once=True), out_dir, preview=False)
     return bt.index_features(table)
 
 

@@ -18,9 +18,9 @@ from ovenflow.sources.sinks import write_parquet
 from ovenflow.sources.tables import read_order_lines
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical sales frame of the order-line table."""
-    return cleaning.parse_order_lines(read_order_lines(spark, data_dir))
+def sales(spark: SparkSession, data_dir: str, parse_once: bool = False) -> DataFrame:
+    """The canonical sales frame of the order-line table (see ``parse_order_lines``)."""
+    return cleaning.parse_order_lines(read_order_lines(spark, data_dir), parse_once)
 
 
 def parse_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def order_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekday_hour_demand(sales(spark, data_dir))
+    return reports.weekday_hour_demand(sales(spark, data_dir, parse_once=True))
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def hour_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_size_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.month_size_demand(sales(spark, data_dir))
+    return reports.month_size_demand(sales(spark, data_dir, parse_once=True))
 
 
 def size_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:

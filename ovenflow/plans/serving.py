@@ -36,7 +36,7 @@ def validate_prediction_requests(spark: SparkSession, data_dir: str, out_dir: st
 
 def demand_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Fit the final demand model on the order lines and return where it was saved."""
-    data = bt.index_features(feature_table(sales(spark, data_dir), out_dir, preview=False))
+    data = bt.index_features(feature_table(sales(spark, data_dir, parse_once=True), out_dir, preview=False))
     return forecast.fit_final_model(data, out_dir)
 
 

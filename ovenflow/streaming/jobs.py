@@ -66,7 +66,7 @@ def hourly_rollup_stream(
     number of lines.
     """
     lines = read_stream(spark, source_dir, ORDER_LINES, max_files_per_trigger)
-    hourly = features.hourly_rollup(cleaning.parse_order_lines(lines))
+    hourly = features.hourly_rollup(cleaning.parse_order_lines(lines, parse_once=True))
     table = os.path.join(out_dir, "hourly")
     staging = os.path.join(out_dir, "staging")
 

@@ -136,3 +136,16 @@ def test_error_metrics(spark):
     row = fold_errors(preds, FoldPlan(12)).first()
     assert row.mse == pytest.approx(5 / 3) and row.mae == pytest.approx(1.0)
     assert row.rmse == pytest.approx(math.sqrt(5 / 3))
+
+
+def test_parse_once_gives_the_same_rows(spark, odd):
+    from ovenflow.sources.tables import read_order_lines
+    from tests.conftest import assert_same_rows, spark_rows
+
+    raw_lines = read_order_lines(spark, odd)
+    plain = cleaning.parse_order_lines(raw_lines)
+    once = cleaning.parse_order_lines(raw_lines, parse_once=True)
+    assert plain.schema == once.schema
+    assert_same_rows(spark_rows(once), spark_rows(plain))
+    kept = once.where(F.col("order_ts").isNotNull()).count()
+    assert kept == plain.where(F.col("order_ts").isNotNull()).count()
