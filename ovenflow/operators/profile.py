@@ -5,16 +5,19 @@ every column contributes a handful of aggregate expressions, and the single
 result row is turned into one row per column with ``stack``.  NaN values of
 floating columns are left out of the statistics.
 
-Exact quartiles use ``percentile``, whose partial aggregates hold one entry per
-distinct value.  That suits measures with few distinct values; for
-high-cardinality columns on very large tables use ``approximate=True``, which
-switches to ``percentile_approx`` with a bounded sketch and keeps every other
-statistic exact.
+Exact quartiles never gather a column in one task: the distinct values and
+their counts are range-partitioned by value, each partition's total is summed
+into running offsets over the partitions (one row per partition), and the
+rank of every value follows from its partition's offset plus a running sum
+inside the partition.  The two order statistics around each quartile are then
+read off and interpolated linearly, as NumPy and ``percentile`` do.
+``approximate=True`` uses ``percentile_approx`` instead, one pass with a
+bounded sketch, and keeps every other statistic exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +54,47 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: list[float] = QUARTILES) -> DataFrame:
+    """One row with ``q0, q1, ...``: exact linearly interpolated quantiles of a numeric column.
+
+    Null and NaN values are left out; with no values every quantile is null.
+    """
+    v = F.col(column).cast("double")
+    values = df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
+    totals = ranged.groupBy("pid").agg(F.sum("c").alias("t"))
+    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "pid",
+        F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
+        F.sum("t").over(Window.partitionBy()).alias("n"),
+    )
+    inside = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.join(F.broadcast(offsets), "pid").select(
+        "v", "c", "n", (F.col("offset") + F.coalesce(F.sum("c").over(inside), F.lit(0))).alias("start")
+    )
+    aggs = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(p)
+        lo = F.floor(h)
+        hi = F.least(lo + 1, F.col("n") - 1)
+
+        def at(rank: Column) -> Column:
+            covers = (F.col("start") <= rank) & (rank < F.col("start") + F.col("c"))
+            return F.max(F.when(covers, F.col("v")))
+
+        aggs += [at(lo).alias(f"lo{i}"), at(hi).alias(f"hi{i}"), F.max(h - lo).alias(f"w{i}")]
+    picked = ranked.agg(*aggs)
+    return picked.select(
+        *[
+            (F.col(f"lo{i}") + F.col(f"w{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(f"q{i}")
+            for i in range(len(probs))
+        ]
+    )
+
+
 def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row per column: type, count, mean, sample stddev, min, quartiles, max.
 
@@ -65,20 +109,18 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
         aggs.append(F.count(v).alias(f"c{i}_count"))
         if numeric:
             d = v.cast("double")
-            if approximate:
-                q = F.percentile_approx(d, QUARTILES, accuracy)
-            else:
-                q = F.percentile(d, QUARTILES)
             aggs += [
                 F.avg(d).alias(f"c{i}_mean"),
                 F.stddev_samp(d).alias(f"c{i}_stddev"),
                 F.min(d).alias(f"c{i}_min"),
-                q.alias(f"c{i}_q"),
                 F.max(d).alias(f"c{i}_max"),
             ]
+            if approximate:
+                aggs.append(F.percentile_approx(d, QUARTILES, accuracy).alias(f"c{i}_q"))
         elif isinstance(field.dataType, T.StringType):
             aggs += [F.min(v).alias(f"c{i}_tmin"), F.max(v).alias(f"c{i}_tmax")]
     wide = df.agg(*aggs)
+    numeric_names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
     rows = []
     null_d = F.lit(None).cast("double")
@@ -86,7 +128,7 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
     for i, field in enumerate(df.schema.fields):
         numeric = isinstance(field.dataType, T.NumericType)
         text = isinstance(field.dataType, T.StringType)
-        q = F.col(f"c{i}_q") if numeric else None
+        q = F.col(f"c{i}_q") if numeric and approximate else None
         rows.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
@@ -95,15 +137,30 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
                 (F.col(f"c{i}_mean") if numeric else null_d).alias("mean"),
                 (F.col(f"c{i}_stddev") if numeric else null_d).alias("stddev"),
                 (F.col(f"c{i}_min") if numeric else null_d).alias("min_number"),
-                (q[0] if numeric else null_d).alias("p25"),
-                (q[1] if numeric else null_d).alias("p50"),
-                (q[2] if numeric else null_d).alias("p75"),
+                (q[0] if q is not None else null_d).alias("p25"),
+                (q[1] if q is not None else null_d).alias("p50"),
+                (q[2] if q is not None else null_d).alias("p75"),
                 (F.col(f"c{i}_max") if numeric else null_d).alias("max_number"),
                 (F.col(f"c{i}_tmin") if text else null_s).alias("min_text"),
                 (F.col(f"c{i}_tmax") if text else null_s).alias("max_text"),
             )
         )
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    profile = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    if approximate or not numeric_names:
+        return profile
+    quartiles = None
+    for name in numeric_names:
+        q = exact_quantiles(df, name, QUARTILES).select(
+            F.lit(name).alias("column_name"), F.col("q0").alias("e25"), F.col("q1").alias("e50"), F.col("q2").alias("e75")
+        )
+        quartiles = q if quartiles is None else quartiles.unionByName(q)
+    joined = profile.join(quartiles, "column_name", "left")
+    return joined.select(
+        *[
+            F.coalesce(F.col(c), F.col(f"e{c[1:]}")).alias(c) if c in ("p25", "p50", "p75") else F.col(c)
+            for c in PROFILE_COLUMNS
+        ]
+    )
 
 
 def missing_value_counts(df: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ def test_fences(spark, values, removed):
     df = spark.createDataFrame([(v,) for v in values], "y int")
     fences = iqr_fences(df, "y").first()
     assert (fences.lower_fence, fences.upper_fence) == (-1.0, 7.0)
-    out = df.crossJoin(iqr_fences(df, "y")).where(outside("y")).count()
+    bounds = F.lit(fences.lower_fence).alias("lower_fence"), F.lit(fences.upper_fence).alias("upper_fence")
+    out = df.select("y", *bounds).where(outside("y")).count()
     assert out == removed
 
 
