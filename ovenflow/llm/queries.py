@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenflow.llm import decontamination, language, tokens
+from ovenflow.llm import decontamination, language, mixing, privacy, simhash, tokens, url_filter
 from ovenflow.sources.tables import table_path
 
 
@@ -51,3 +51,55 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: 3-word shingles, at most 2 differing bits."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+#: Hosts with one of these names are blocked unless a rule says otherwise.
+BLOCKED_NAMES = ["adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url may be used: by rule, else by whether its host is listed."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    listed = F.arrays_overlap(F.split("key", r"\."), F.array(*[F.lit(x) for x in BLOCKED_NAMES]))
+    return url_filter.judge_urls(pages, URL_RULES, listed).drop("url")
+
+
+#: Wanted share of words per domain.
+MIX = {"good": 0.85, "plain": 0.145, "toxic": 0.005}
+
+
+def label_domains(labels: DataFrame) -> DataFrame:
+    """Domains of the labelled documents: toxic ones, and the others by quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "plain")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is to be read so that the domains' words meet their target shares."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return mixing.mix_sources(docs, label_domains(read(spark, data_dir, "labels")), MIX).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a hash of what was found by form, and all spans."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = privacy.find_personal_data(docs)
+    of_kind = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind([k])).cast("long").alias(f"n_{k}") for k in privacy.KINDS],
+        F.sha2(privacy.span_list(of_kind(privacy.KINDS)), 256).alias("base_sha256"),
+        privacy.span_list(F.col("spans")).alias("spans"),
+    )
