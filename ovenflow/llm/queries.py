@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenflow.llm import decontamination, language, mixing, privacy, simhash, tokens, url_filter
+from ovenflow.llm import decontamination, embeddings, language, mixing, privacy, simhash, tokens, toxicity, url_filter
 from ovenflow.sources.tables import table_path
 
 
@@ -103,3 +103,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(privacy.span_list(of_kind(privacy.KINDS)), 256).alias("base_sha256"),
         privacy.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def severity_grades(labels: DataFrame) -> DataFrame:
+    """Grades of the labelled documents: 0 harmless, 1 toxic, 2 toxic without any other worth."""
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).when(F.col("toxic") == 1, 1)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn_severity(docs, severity_grades(read(spark, data_dir, "labels")))
+    return toxicity.score_severity(docs, model).drop("text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors that are linked by a cosine of 0.9 or more."""
+    return embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.9)
