@@ -9,7 +9,6 @@ aggregations, and a rate is an expression over the document's probabilities.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping
 
@@ -25,8 +24,9 @@ BUCKETS = 4096
 TOKEN = r"\p{L}++|[^\p{L}\s]++"
 
 
-def literal(values: list, kind: str = "double") -> F.Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+def literal(values: list[float]) -> F.Column:
+    """A constant array, which Spark computes once while planning."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
 
 
 def token_buckets(text_col: str) -> F.Column:
@@ -47,8 +47,8 @@ def learn_domains(
     known = labels.where(F.col("domain").isin(domains) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("domain").alias("_domain"))
     share = labelled_rows / max(known.count(), labelled_rows)
     drawn = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-    texts = docs.select(id_col, token_buckets(text_col).alias("_buckets")).join(broadcast_if_small(drawn, 2 * labelled_rows), id_col)
-    counted = texts.select("_domain", F.explode("_buckets").alias("bucket")).groupBy("_domain", "bucket").count().collect()
+    texts = docs.select(id_col, text_col).join(broadcast_if_small(drawn, 2 * labelled_rows), id_col)
+    counted = texts.select("_domain", F.explode(token_buckets(text_col)).alias("bucket")).groupBy("_domain", "bucket").count().collect()
     labelled = {r["_domain"]: r["count"] for r in drawn.groupBy("_domain").count().collect()}
     sums = {d: [1.0] * BUCKETS for d in domains}
     for r in counted:
@@ -72,24 +72,26 @@ def domain_probabilities(weights: Mapping[str, list[float]], buckets: F.Column)
         lambda s, b: F.struct(*[(s[f"s{i}"] + r[b]).alias(f"s{i}") for i, r in enumerate(ratios)]),
         lambda s: F.array(F.lit(0.0), *[s[f"s{i}"] for i in range(len(ratios))]),
     )
-    powers = F.transform(sums, lambda x: F.exp(x - F.array_max(sums)))
-    total = F.aggregate(powers, F.lit(0.0), lambda t, x: t + x)
-    rounded = F.transform(powers, lambda x: F.round(x / total, 2))
-    others = F.aggregate(F.slice(rounded, 2, len(domains)), F.lit(0.0), lambda t, x: t + x)
-    return F.concat(F.array(F.greatest(F.lit(0.0), F.round(1 - others, 2))), F.slice(rounded, 2, len(domains)))
+
+    def shares(sums: F.Column) -> F.Column:
+        powers = F.transform(sums, lambda x: F.exp(x - F.array_max(sums)))
+        total = F.aggregate(powers, F.lit(0.0), lambda t, x: t + x)
+        rounded = [F.round(powers[i] / total, 2) for i in range(1, len(domains))]
+        return F.array(F.greatest(F.lit(0.0), F.round(1 - sum(rounded), 2)), *rounded)
+
+    # The lambda gives the sums a name, so that they aren't computed anew for each use.
+    return F.transform(F.array(sums), shares)[0]
 
 
 def rate_after(steps: list[list[float]], probabilities: F.Column) -> F.Column:
     """A document's rate after ``steps`` of projected gradient, from 1; it depends on its probabilities only."""
     if not steps:
         return F.lit(1.0)
+    per_domain = [literal([step[k] for step in steps]) for k in range(len(steps[0]))]
     return F.aggregate(
-        literal(steps, "array<double>"),
+        F.sequence(F.lit(0), F.lit(len(steps) - 1)),
         F.lit(1.0),
-        lambda rate, step: F.greatest(
-            F.lit(0.0),
-            rate - F.aggregate(F.zip_with(step, probabilities, lambda s, p: s * p), F.lit(0.0), lambda t, x: t + x),
-        ),
+        lambda rate, i: F.greatest(F.lit(0.0), rate - sum(s[i] * probabilities[k] for k, s in enumerate(per_domain))),
     )
 
 
@@ -138,11 +140,12 @@ def mix_sources(
     gives an empty one.  Existing columns of the four names are replaced.
     """
     weights = learn_domains(docs, labels, list(targets), id_col, text_col)
-    judged = (
+    judged = write_parquet(
         docs.withColumn("_buckets", token_buckets(text_col))
         .withColumn("n_words", F.size("_buckets").cast("long"))
         .withColumn("probabilities", domain_probabilities(weights, F.col("_buckets")))
-        .drop("_buckets")
+        .drop("_buckets"),
+        run_path(docs.sparkSession, "judged-documents"),  # read for the fit and for the result
     )
     steps = fit_rates(judged.select("probabilities", "n_words"), targets)
     chance = F.pmod(F.coalesce(F.xxhash64(id_col), F.lit(0)), F.lit(1_000_000)) / 1_000_000

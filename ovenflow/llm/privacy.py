@@ -168,7 +168,7 @@ def find_personal_data(
     found = docs.drop("spans").withColumn("spans", personal_spans(text))
     key = F.xxhash64(F.col(id_col), text)
     held = (
-        found.where((F.size("spans") > 0) & F.col(id_col).isNotNull())
+        found.where(F.col(id_col).isNotNull())
         .select(key.alias("doc"), F.explode("spans").alias("span"), text.alias("_text"))
         .select("doc", F.col("span.value").alias("value"), F.explode(near_words(F.col("_text"), F.col("span"), reach)).alias("near"))
         .select("doc", "value", "near.*")

@@ -105,16 +105,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades of the labelled documents: 0 harmless, 1 toxic, 2 toxic without any other worth."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).when(F.col("toxic") == 1, 1)
-    return labels.select("doc_id", grade.alias("grade"))
-
-
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.learn_severity(docs, severity_grades(read(spark, data_dir, "labels")))
+    model = toxicity.learn_severity(docs, read(spark, data_dir, "labels"))
     return toxicity.score_severity(docs, model).drop("text")
 
 

@@ -21,6 +21,9 @@ from ovenflow.modeling.util import broadcast_if_small
 from ovenflow.session import run_path
 from ovenflow.sources.sinks import write_parquet
 
+#: Beginnings of longer words are features as well, so that compounds of a telling stem count.
+STEM_LETTERS = range(4, 8)
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -40,43 +43,52 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 
 def word_features(texts: list[str], index: dict[str, int]) -> np.ndarray:
-    """Log counts of the indexed words, one row per text."""
+    """Log counts of the indexed words and stems, one row per text."""
     out = np.zeros((len(texts), len(index)))
     for row, text in zip(out, texts):
-        for word, n in Counter(w for w in text.split() if w in index).items():
-            row[index[word]] = np.log1p(n)
+        words = text.split()
+        found = Counter(w for w in words if w in index)
+        for n in STEM_LETTERS:
+            found.update(stem for w in words if len(w) > n and (stem := w[:n] + "+") in index)
+        for form, count in found.items():
+            row[index[form]] = np.log1p(count)
     return out
 
 
-def fit_thresholds(score: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
-    """Thresholds at which the expected share of each grade and above equals the observed one."""
-    found = []
-    for grade in range(1, n_grades):
-        share = np.clip((grades >= grade).mean(), 1e-6, 1 - 1e-6)
-        low, high = score.min() - 30, score.max() + 30
-        for _ in range(60):
-            middle = (low + high) / 2
-            low, high = (middle, high) if logistic(score - middle).mean() > share else (low, middle)
-        found.append((low + high) / 2)
-    return np.array(found)
+def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float = 0.3, steps: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds of a proportional-odds model: Newton's method on the likelihood less an L2 penalty."""
+    n_words = x.shape[1]
+    # A grade lies between two thresholds; each side is linear in weights and thresholds.
+    marks = np.eye(n_grades + 1)[:, 1:-1]
+    upper, lower = np.hstack([-x, marks[grades + 1]]), np.hstack([-x, marks[grades]])
+    shares = np.array([(grades >= g).sum() + 0.5 for g in range(1, n_grades)]) / (len(grades) + 1)
+    found = np.concatenate([np.zeros(n_words), np.log(1 / np.minimum(shares, 1 - 1e-9) - 1) + 1e-3 * np.arange(n_grades - 1)])
+    shrink = np.where(np.arange(len(found)) < n_words, penalty, 1e-6)
+
+    def sides(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        up = np.where(grades == n_grades - 1, 1.0, logistic(upper @ at))
+        down = np.where(grades == 0, 0.0, logistic(lower @ at))
+        return up, down, np.maximum(up - down, 1e-300)
 
+    def loss(at: np.ndarray) -> float:
+        if (np.diff(at[n_words:]) <= 0).any():
+            return np.inf
+        return -np.log(sides(at)[2]).sum() + (shrink * at**2).sum() / 2
 
-def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float = 1.0, steps: int = 25) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of a proportional-odds model, by Newton steps with an L2 penalty."""
-    weights = np.zeros(x.shape[1])
-    thresholds = fit_thresholds(x @ weights, grades, n_grades)
+    now = loss(found)
     for _ in range(steps):
-        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        score = x @ weights
-        below, above = (1 / (1 + np.exp(-np.clip(edges[grades + i] - score, -500, 500))) for i in (0, 1))
-        slope = above + below - 1
-        curve = above * (1 - above) + below * (1 - below)
-        step = np.linalg.solve((x * curve[:, None]).T @ x + penalty * np.eye(len(weights)), x.T @ slope - penalty * weights)
-        weights = weights + step
-        thresholds = fit_thresholds(x @ weights, grades, n_grades)
-        if np.abs(step).max(initial=0) < 1e-5:
+        up, down, between = sides(found)
+        a, b = up * (1 - up) / between, down * (1 - down) / between
+        slope = upper.T @ a - lower.T @ b - shrink * found
+        cross = upper.T @ (lower * (a * b)[:, None])
+        curve = upper.T @ (upper * (a * a - a * (1 - 2 * up))[:, None]) + lower.T @ (lower * (b * b + b * (1 - 2 * down))[:, None]) - cross - cross.T
+        step = np.linalg.solve(curve + np.diag(shrink), slope)
+        while (after := loss(found + step)) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if now - after < 1e-6:
             break
-    return weights, thresholds
+        found, now = found + step, after
+    return found[:n_words], found[n_words:]
 
 
 def learn_severity(
@@ -91,33 +103,38 @@ def learn_severity(
 ) -> SeverityModel:
     """Learn from about ``labelled_rows`` labelled documents at most; the bound holds whatever the corpus.
 
-    ``labels`` has the id and an integer ``grade`` from 0 to ``n_grades - 1``; the
-    highest grade of an id counts.  Equal texts count once.  Words that occur in
-    at least ``min_documents`` sampled documents and clearly more often in
-    those above grade 0 become features, ``max_words`` at most.
+    ``labels`` has the id and ``toxic`` (0 or 1); with several labels 1 counts.  A
+    fit with a single threshold orders the toxic texts, which are then dealt
+    into the grades 1 to ``n_grades - 1`` in equal parts, and the model of all grades
+    is fitted to these.  Equal texts count once.  Words that occur in at least
+    ``min_documents`` sampled documents and clearly more often in toxic ones
+    become features, ``max_words`` at most.  Without examples of both kinds all texts
+    get the grade at hand.
     """
-    known = labels.where(F.col("grade").between(0, n_grades - 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("grade").alias("grade"))
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").cast("int").alias("_toxic"))
     share = labelled_rows / max(known.count(), labelled_rows)
     drawn = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
     sample = write_parquet(
         docs.select(id_col, letters_only(text_col).alias("text"))
         .join(broadcast_if_small(drawn, 2 * labelled_rows), id_col)
         .groupBy(F.xxhash64("text").alias("print"))
-        .agg(F.max("grade").cast("int").alias("grade"), F.first("text").alias("text")),
+        .agg(F.max("_toxic").alias("label"), F.first("text").alias("text")),
         run_path(docs.sparkSession, "labelled-texts"),
     )
-    totals = {r["toxic"]: r["count"] for r in sample.groupBy((F.col("grade") > 0).alias("toxic")).count().collect()}
-    n_toxic, n_other = totals.get(True, 0), totals.get(False, 0)
+    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    n_toxic, n_other = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic or not n_other:
         return SeverityModel((), np.zeros(0), np.full(n_grades - 1, 500.0 if n_other or not n_toxic else -500.0))
     in_toxic, in_other = F.col("toxic") / n_toxic, F.col("other") / n_other
     overall = (F.col("toxic") + F.col("other")) / (n_toxic + n_other)
     stands_out = (in_toxic - in_other) / F.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_other) + 1e-12)
+    words = F.split("text", " ")
+    stems = [F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("+"))) for n in STEM_LETTERS]
     chosen = (
-        sample.select("grade", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+        sample.select("label", F.explode(F.array_distinct(F.concat(words, *stems))).alias("word"))
         .where("word <> ''")
         .groupBy("word")
-        .agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count_if(F.col("grade") == 0).alias("other"))
+        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other"))
         .where(F.col("toxic") + F.col("other") >= min_documents)
         .withColumn("stands_out", stands_out)
         .where("stands_out > 4")
@@ -130,12 +147,15 @@ def learn_severity(
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = word_features(batch["text"].tolist(), index)
-            yield pd.DataFrame({"grade": batch["grade"], "features": list(x)})
-
-    rows = sample.mapInPandas(featured, "grade int, features array<double>").toPandas()
-    grades = rows["grade"].to_numpy()
-    weights, thresholds = fit_cumulative_link(np.stack(rows["features"]).reshape(len(rows), len(words)), grades, n_grades)
-    return SeverityModel(words, weights, thresholds)
+            yield pd.DataFrame({"label": batch["label"], "features": list(x)})
+
+    rows = sample.mapInPandas(featured, "label int, features array<double>").toPandas()
+    features, labelled = np.stack(rows["features"]).reshape(len(rows), len(words)), rows["label"].to_numpy()
+    score = features @ fit_cumulative_link(features, labelled, 2)[0]
+    grades = labelled.astype(int)
+    toxic = np.flatnonzero(labelled)
+    grades[toxic[np.argsort(score[toxic], kind="stable")]] = 1 + np.arange(len(toxic)) * (n_grades - 1) // len(toxic)
+    return SeverityModel(words, *fit_cumulative_link(features, grades, n_grades))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:

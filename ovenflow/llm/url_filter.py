@@ -10,7 +10,6 @@ plan as plain numbers.
 
 from __future__ import annotations
 
-import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -44,7 +43,7 @@ class Level:
     salt: int
 
     def holds(self, key: F.Column) -> F.Column:
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")  # computed once while planning
         found = F.lit(True)
         for bit in positions(key, 64 * len(self.words), self.salt):
             found = found & (F.getbit(words[F.floor(bit / 64).cast("int")], (bit % 64).cast("int")) == 1)

@@ -23,10 +23,10 @@ def corpus(spark, n=600):
             words.insert(rng.randrange(len(words)), rng.choice(BAD).upper() + "!")
         docs.append((i, " ".join(words), grade, "x"))
         if i % 2:
-            labels.append((i, grade))
+            labels.append((i, min(grade, 1)))
     docs += [(n, None, 0, "x"), (n + 1, "", 0, "x"), (n + 2, "worda " * 60_000 + "blarg", 1, "x"), (0, docs[0][1], docs[0][2], "x")]
     labels += [(None, 1), (4, None), (6, 9), (1, labels[0][1])]
-    return spark.createDataFrame(docs, "doc_id int, text string, truth int, toxic string"), spark.createDataFrame(labels, "doc_id int, grade int")
+    return spark.createDataFrame(docs, "doc_id int, text string, truth int, toxic string"), spark.createDataFrame(labels, "doc_id int, toxic int")
 
 
 def test_held_out_grades(spark):
@@ -43,7 +43,7 @@ def test_held_out_grades(spark):
 
 def test_without_examples(spark):
     docs, labels = corpus(spark, 20)
-    for some in (labels.limit(0), labels.where("grade = 0")):
+    for some in (labels.limit(0), labels.where("toxic = 0")):
         rows = toxicity.score_severity(docs, toxicity.learn_severity(docs, some)).collect()
         assert len(rows) == docs.count() and not any(r["toxic"] for r in rows)
     assert toxicity.score_severity(docs.limit(0), toxicity.learn_severity(docs, labels)).collect() == []
