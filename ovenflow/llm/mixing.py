@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,33 +96,42 @@ def rate_after(steps: list[list[float]], probabilities: F.Column) -> F.Column:
     )
 
 
-def fit_rates(judged: DataFrame, targets: Mapping[str, float], tolerance: float = 1e-4, max_steps: int = 500) -> list[list[float]]:
+def fit_rates(judged: DataFrame, targets: Mapping[str, float], tolerance: float = 1e-4, max_steps: int = 30) -> list[list[float]]:
     """Gradient steps that bring the expected word shares of the domains to ``targets``.
 
-    ``judged`` has ``probabilities`` and ``n_words``.  The loss is the sum over
-    domains of (share - target)^2 / share at the start; so scaled, a full step never
-    overshoots.  Documents of equal probabilities have equal rates, so the sums
-    run over one row per combination of hundredths.  Domains without any words
-    can't be reached and are left out.  Ends within ``tolerance``, or after
-    ``max_steps`` where the targets can't be met.
+    ``judged`` has ``probabilities`` and ``n_words``.  The gradient of the squared
+    misses is scaled by the domains' overlap among the documents that are still
+    read, so a few steps do; negative rates are set to 0 after each.  Documents
+    of equal probabilities have equal rates, so the sums run over one row per
+    combination of hundredths.  Domains without any words can't be reached.
+    Ends within ``tolerance``, where a step no longer brings the targets closer, or
+    after ``max_steps``.
     """
     path = run_path(judged.sparkSession, "mixing")
     cells = write_parquet(judged.groupBy("probabilities").agg(F.sum("n_words").alias("n_words")).coalesce(1), path)
-    total = sum(targets.values())
-    goal = [t / total for t in targets.values()]
-
-    def shares(steps: list[list[float]]) -> list[float]:
-        part = [F.sum(F.col("n_words") * rate_after(steps, F.col("probabilities")) * F.col("probabilities")[k]) for k in range(len(goal))]
-        found = cells.agg(F.sum("n_words"), *part).first()
-        return [(x or 0.0) / (found[0] or 1) for x in found[1:]]
-
-    start, steps = shares([]), []
-    for _ in range(max_steps):
-        now = shares(steps) if steps else start
-        off = [(s - g) if a > 0 else 0.0 for s, g, a in zip(now, goal, start)]
-        if max(map(abs, off)) < tolerance:
+    goal = np.array(list(targets.values()), float) / sum(targets.values())
+    p, k = F.col("probabilities"), range(len(goal))
+    steps: list[list[float]] = []
+    nearest = np.inf
+    for _ in range(max_steps + 1):
+        words = F.col("n_words") * F.col("rate")
+        read = F.when(F.col("rate") > 0, F.col("n_words")).otherwise(0)
+        sums = cells.withColumn("rate", rate_after(steps, p)).agg(
+            F.sum("n_words"), *[F.sum(words * p[i]) for i in k], *[F.sum(read * p[i] * p[j]) for i in k for j in k]
+        )
+        total, *found = [x or 0.0 for x in sums.first()]
+        if not total:
+            return []
+        shares, overlap = np.split(np.array(found, float) / total, [len(goal)])
+        miss = shares - goal
+        far = float(miss @ miss)
+        if far >= nearest * 0.99:
+            return steps[:-1] if far > nearest else steps
+        nearest = far
+        if np.abs(miss).max() < tolerance:
             break
-        steps.append([o / a if a > 0 else 0.0 for o, a in zip(off, start)])
+        overlap = overlap.reshape(len(goal), -1)
+        steps.append(np.linalg.lstsq(overlap, np.where(overlap.diagonal() > 0, miss, 0.0), rcond=1e-6)[0].tolist())
     return steps
 
 
