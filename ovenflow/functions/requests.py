@@ -5,7 +5,8 @@ and ``month``, each a JSON number or a string holding a decimal number
 (white space around it allowed).  Other fields, key order and layout do not
 matter, and there are no range checks.  The JSON is parsed once per row by
 ``from_json`` with every field read as text, so numbers and numeric strings
-are treated alike and the check stays in the JVM.
+are treated alike and the check stays in the JVM.  It is parsed as the only
+element of an array, because the parser ignores whatever follows a lone object.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ REQUEST_FEATURES = ["hour", "day_of_week", "month"]
 
 def parse_body(body: Column, fields: list[str] = REQUEST_FEATURES) -> Column:
     """The body as a struct of the named fields, each as JSON text; null if not an object."""
-    schema = ", ".join(f"`{f}` string" for f in fields)
+    schema = ", ".join(f"`{f}`: string" for f in fields)
     options = {
         "mode": "PERMISSIVE",
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
         "allowUnquotedFieldNames": "false",
     }
-    return F.from_json(body, schema, options)
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", options)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def numeric_field(parsed: Column, name: str) -> Column:

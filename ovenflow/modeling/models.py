@@ -30,6 +30,7 @@ binds features by column name.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -225,6 +226,8 @@ class RbfSvr:
                 theta = new
                 if change < self.tol:
                     break
+            else:
+                warnings.warn(f"{self.name} stopped after {self.max_iter} iterations without converging", stacklevel=2)
         finally:
             data.unpersist()
         return RbfSvrModel(feats, mean, scale, w_in, phase, theta[:D].copy(), float(theta[D]), iterations)

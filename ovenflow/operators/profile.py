@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ovenflow.session import run_path
+from ovenflow.sources.sinks import write_parquet
+
 PROFILE_COLUMNS = [
     "column_name",
     "data_type",
@@ -54,26 +57,38 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float] = QUARTILES) -> DataFrame:
-    """One row with ``q0, q1, ...``: exact linearly interpolated quantiles of a numeric column.
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float] = QUARTILES) -> DataFrame:
+    """``column_name, q0, q1, ...``: exact linearly interpolated quantiles of numeric columns.
 
-    Null and NaN values are left out; with no values every quantile is null.
+    Null and NaN values are left out; a column without values has no row.  The
+    distinct values of all columns are counted in one pass, dealt out by range
+    and written with their partition's number, so that everything after reads the
+    same partitions.
     """
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns])
+    counts = (
+        df.select(F.explode(values).alias("x"))
+        .select("x.name", "x.v")
+        .where(F.col("v").isNotNull() & ~F.isnan("v"))
+        .groupBy("name", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
     parts = df.sparkSession.sparkContext.defaultParallelism
-    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
-    totals = ranged.groupBy("pid").agg(F.sum("c").alias("t"))
-    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = write_parquet(
+        counts.repartitionByRange(parts, "name", "v").withColumn("pid", F.spark_partition_id()),
+        run_path(df.sparkSession, "value-counts"),
+    )
+    totals = ranged.groupBy("name", "pid").agg(F.sum("c").alias("t"))
+    before = Window.partitionBy("name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
+        "name",
         "pid",
         F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
-        F.sum("t").over(Window.partitionBy()).alias("n"),
+        F.sum("t").over(Window.partitionBy("name")).alias("n"),
     )
-    inside = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranged.join(F.broadcast(offsets), "pid").select(
-        "v", "c", "n", (F.col("offset") + F.coalesce(F.sum("c").over(inside), F.lit(0))).alias("start")
+    inside = Window.partitionBy("name", "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.join(F.broadcast(offsets), ["name", "pid"]).select(
+        "name", "v", "c", "n", (F.col("offset") + F.coalesce(F.sum("c").over(inside), F.lit(0))).alias("start")
     )
     aggs = []
     for i, p in enumerate(probs):
@@ -86,12 +101,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float] = QUARTILES)
             return F.max(F.when(covers, F.col("v")))
 
         aggs += [at(lo).alias(f"lo{i}"), at(hi).alias(f"hi{i}"), F.max(h - lo).alias(f"w{i}")]
-    picked = ranked.agg(*aggs)
-    return picked.select(
+    return ranked.groupBy(F.col("name").alias("column_name")).agg(*aggs).select(
+        "column_name",
         *[
             (F.col(f"lo{i}") + F.col(f"w{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(f"q{i}")
             for i in range(len(probs))
-        ]
+        ],
     )
 
 
@@ -148,12 +163,7 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
     profile = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
     if approximate or not numeric_names:
         return profile
-    quartiles = None
-    for name in numeric_names:
-        q = exact_quantiles(df, name, QUARTILES).select(
-            F.lit(name).alias("column_name"), F.col("q0").alias("e25"), F.col("q1").alias("e50"), F.col("q2").alias("e75")
-        )
-        quartiles = q if quartiles is None else quartiles.unionByName(q)
+    quartiles = exact_quantiles(df, numeric_names).toDF("column_name", "e25", "e50", "e75")
     joined = profile.join(quartiles, "column_name", "left")
     return joined.select(
         *[

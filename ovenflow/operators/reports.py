@@ -56,7 +56,7 @@ def revenue_share(sales: DataFrame, dims: Sequence[str] = ("category", "size"))
     """
     dims = list(dims)
     groups = sales.groupBy(*dims).agg(
-        F.sum("total_price").alias("rev"), F.sum("quantity").alias("qty")
+        F.coalesce(F.sum("total_price"), F.lit(0)).alias("rev"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("qty")
     )
     joined = _with_grand_totals(groups, ["rev", "qty"])
     return joined.select(
@@ -93,6 +93,32 @@ def daily_demand(sales: DataFrame) -> DataFrame:
     return demand_by(sales, ["order_day"], required=["order_day"]).orderBy("order_day")
 
 
+def monthly_revenue_by_year(sales: DataFrame) -> DataFrame:
+    """Units and revenue per month of each year, from the order day alone."""
+    return (
+        sales.where(F.col("order_day").isNotNull())
+        .groupBy(F.year("order_day").alias("year"), F.month("order_day").alias("month"))
+        .agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+            F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        )
+        .orderBy("year", "month")
+    )
+
+
+def price_mismatches(lines: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Raw order lines whose total price is more than ``tolerance`` off quantity times unit price.
+
+    The amounts count as the decimal numbers they print as.  Lines on which one
+    of them is null, not finite or beyond 12 digits before the point aren't checked.
+    """
+    exact = [F.col(c).cast("string").try_cast("decimal(18,6)") for c in ("total_price", "quantity", "unit_price")]
+    difference = exact[0] - exact[1] * exact[2]
+    return lines.where(F.abs(difference) > F.lit(tolerance).cast("decimal(18,6)")).select(
+        "pizza_id", "order_id", "quantity", "unit_price", "total_price", difference.cast("double").alias("difference")
+    )
+
+
 def monthly_demand(sales: DataFrame) -> DataFrame:
     """Units per month number with all years pooled, from the order day alone."""
     g = (

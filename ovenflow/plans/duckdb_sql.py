@@ -71,7 +71,7 @@ SELECT CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(total_price) AS DECIM
 """
 
 CATEGORY_SIZE_REVENUE_SHARE = SALES + """
-, g AS (SELECT category, size, sum(total_price) AS rev, sum(quantity) AS qty FROM sales GROUP BY category, size)
+, g AS (SELECT category, size, coalesce(sum(total_price), 0) AS rev, coalesce(sum(quantity), 0) AS qty FROM sales GROUP BY category, size)
 SELECT category, size, CAST(rev AS DOUBLE) AS revenue,
        CAST(round(100 * CAST(rev AS DECIMAL(38,2)) / sum(rev) OVER (), 2) AS DOUBLE) AS revenue_pct,
        CAST(qty AS BIGINT) AS quantity,
@@ -99,6 +99,21 @@ SELECT CAST(month(order_day) AS INTEGER) AS month, {_MONTHS}[month(order_day)] A
 FROM sales WHERE order_day IS NOT NULL GROUP BY 1, 2 ORDER BY 1
 """
 
+MONTHLY_REVENUE_BY_YEAR = SALES + """
+SELECT CAST(year(order_day) AS INTEGER) AS year, CAST(month(order_day) AS INTEGER) AS month,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,2)) AS revenue
+FROM sales WHERE order_day IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+PRICE_CONSISTENCY_CHECK = """
+WITH l AS (SELECT * FROM order_lines UNION ALL BY NAME SELECT * FROM counter_lines),
+d AS (SELECT *, TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(18,6))
+        - TRY_CAST(CAST(quantity AS VARCHAR) AS DECIMAL(12,3)) * TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(12,3)) AS diff FROM l)
+SELECT pizza_id, order_id, quantity, unit_price, total_price, CAST(diff AS DOUBLE) AS difference
+FROM d WHERE abs(diff) > 0.01
+"""
+
 HOUR_SIZE_DEMAND = SALES + """
 SELECT size, hour, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
 FROM sales WHERE hour IS NOT NULL AND size IS NOT NULL GROUP BY size, hour ORDER BY size, hour
@@ -364,7 +379,7 @@ FROM f
 DEDUPE_ORDER_LINES = "SELECT DISTINCT ON (pizza_id) * FROM order_lines"
 
 PRODUCT_REVENUE_SHARE = SALES + """
-, g AS (SELECT pizza_name_id, sum(total_price) AS rev, sum(quantity) AS qty FROM sales GROUP BY pizza_name_id)
+, g AS (SELECT pizza_name_id, coalesce(sum(total_price), 0) AS rev, coalesce(sum(quantity), 0) AS qty FROM sales GROUP BY pizza_name_id)
 SELECT pizza_name_id, CAST(rev AS DOUBLE) AS revenue,
        CAST(round(100 * CAST(rev AS DECIMAL(38,2)) / sum(rev) OVER (), 2) AS DOUBLE) AS revenue_pct,
        CAST(qty AS BIGINT) AS quantity,

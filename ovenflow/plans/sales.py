@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ovenflow.operators import cleaning, profile, reports
 from ovenflow.session import run_path
 from ovenflow.sources.sinks import write_parquet
-from ovenflow.sources.tables import read_order_lines
+from ovenflow.sources.tables import read_order_lines, read_table
 
 
 def sales(spark: SparkSession, data_dir: str, parse_once: bool = False) -> DataFrame:
@@ -55,6 +55,16 @@ def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_share(sales(spark, data_dir), ["pizza_name_id"])
 
 
+def monthly_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_revenue_by_year(sales(spark, data_dir))
+
+
+def price_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till and counter lines whose total price doesn't fit quantity and unit price."""
+    lines = read_order_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "counter_lines"))
+    return reports.price_mismatches(lines)
+
+
 def order_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have each number of distinct lines, and their units."""
     return reports.basket_sizes(sales(spark, data_dir))

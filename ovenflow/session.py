@@ -23,8 +23,8 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared work folder, registering it as the checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``.  When that is unset and the
-    session runs in local mode, a new temporary folder is created and recorded
-    in the session; on a cluster an unset value is an error, because a
+    session runs in local mode, a new temporary folder is created and found again
+    by later calls; on a cluster an unset value is an error, because a
     machine-local folder is invisible to the other executors.
     """
     sc = spark.sparkContext
@@ -34,8 +34,9 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder; jobs write tables and checkpoints there"
             )
+        if sc.getCheckpointDir() is not None:  # set by an earlier call
+            return os.path.dirname(os.path.dirname(sc.getCheckpointDir().rstrip("/")))
         base = tempfile.mkdtemp(prefix="ovenflow-")
-        spark.conf.set(CHECKPOINT_CONF, base)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return base

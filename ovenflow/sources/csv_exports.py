@@ -15,8 +15,8 @@ the JVM with built-in functions:
   quantity or prices are neither empty nor a number, with reason ``type``.
 
 Headers are joined to data lines on the file name.  The header side has one
-row per file; adaptive execution broadcasts it when it is measured small and
-otherwise keeps a shuffle join, so the plan holds for any number of files.
+row per file; it is broadcast when counted small, so the lines stay where they
+are, and otherwise joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenflow.functions.parsing import is_number_text, is_whole_number_text, strip_space
+from ovenflow.modeling.util import broadcast_if_small
 from ovenflow.sources.tables import ORDER_LINES
 
 # One field after a leading comma: a quoted field (possibly unclosed) or plain text.
-FIELD = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
+# Possessive quantifiers keep the matcher from using its stack, so fields may have any length.
+FIELD = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 BOM = "\ufeff"
 
 ID_COLUMNS = ["pizza_id", "order_id"]
@@ -46,7 +48,7 @@ def split_csv_line(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Value of a raw field: outer quotes removed and doubled quotes undone."""
-    inner = F.regexp_replace(field, r'^"((?:[^"]|"")*)"?(.*)$', "$1$2")
+    inner = F.regexp_replace(field, r'(?s)^"((?:[^"]++|"")*+)"?(.*)$', "$1$2")
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
@@ -113,7 +115,7 @@ def tokenise(with_names: DataFrame) -> DataFrame:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Tokenise every data line of a table of export lines against its file's header."""
     data = data_lines(lines)
-    headers = header_lines(lines).withColumnRenamed("file_name", "_hfile")
+    headers = broadcast_if_small(header_lines(lines).withColumnRenamed("file_name", "_hfile"), 100_000)
     joined = data.join(headers, data["file_name"] == headers["_hfile"], "left").drop("_hfile")
     return tokenise(joined)
 
@@ -145,15 +147,3 @@ def quarantine_csv_lines(lines: DataFrame) -> DataFrame:
     """Malformed data lines with the reason, as the side output of the ingest."""
     parsed = parse_export_lines(lines)
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-
-def split_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed lines and quarantined lines from one tokenisation pass.
-
-    The caller should persist or checkpoint the shared parse when it writes
-    both outputs, so the text is tokenised once.
-    """
-    parsed = parse_export_lines(lines)
-    good = typed_lines(parsed.where(F.col("reason").isNull()))
-    bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return good, bad

@@ -52,6 +52,7 @@ PREDICT_REQUESTS = T.StructType(
 
 SCHEMAS = {
     "order_lines": ORDER_LINES,
+    "counter_lines": ORDER_LINES,
     "sales_csv_lines": CSV_LINES,
     "predict_requests": PREDICT_REQUESTS,
 }

@@ -22,9 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ovenflow.operators import cleaning, features, scoring
 from ovenflow.sources import csv_exports
 from ovenflow.sources.tables import CSV_LINES, ORDER_LINES, PREDICT_REQUESTS
-from ovenflow.streaming.sinks import read_batches, upsert_partitions, with_month_partition, write_batch
-
-BUCKET_MONTH = "bucket_month"
+from ovenflow.streaming.sinks import read_batches, read_latest, write_batch
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -59,8 +57,8 @@ def hourly_rollup_stream(
     """Keep the hourly demand table at ``out_dir/hourly`` current as order lines land.
 
     The running totals per hour live in the aggregation state and every
-    micro-batch emits the hours it changed (update mode), which replace their
-    old rows inside the touched month partitions.  There is no watermark: a
+    micro-batch emits the hours it changed (update mode), which are added as a
+    batch of their own; readers take the latest row of each hour.  There is no watermark: a
     line arriving after later hours still updates its own hour.  The state
     holds one row per hour ever seen, a size set by the time span, not by the
     number of lines.
@@ -68,25 +66,22 @@ def hourly_rollup_stream(
     lines = read_stream(spark, source_dir, ORDER_LINES, max_files_per_trigger)
     hourly = features.hourly_rollup(cleaning.parse_order_lines(lines, parse_once=True))
     table = os.path.join(out_dir, "hourly")
-    staging = os.path.join(out_dir, "staging")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(
-            with_month_partition(batch, features.HOUR_KEY, BUCKET_MONTH),
-            batch_id,
-            table,
-            features.HOUR_KEY,
-            BUCKET_MONTH,
-            staging,
-        )
+        write_batch(batch, batch_id, table)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, os.path.join(out_dir, "checkpoint"), trigger, f"hourly_rollup_{os.path.basename(out_dir)}")
 
 
+def hourly_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the hourly demand table."""
+    return features.hourly_rollup(cleaning.parse_order_lines(spark.createDataFrame([], ORDER_LINES))).schema
+
+
 def read_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly table kept by ``hourly_rollup_stream``."""
-    return spark.read.parquet(os.path.join(out_dir, "hourly")).drop(BUCKET_MONTH)
+    return read_latest(spark, os.path.join(out_dir, "hourly"), features.HOUR_KEY, hourly_schema(spark))
 
 
 # CSV export ingest -----------------------------------------------------------

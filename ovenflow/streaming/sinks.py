@@ -5,9 +5,8 @@ here produces the same files when called again with the same batch id:
 
 * ``write_batch`` writes a batch to its own ``batch_id=N`` folder with
   overwrite, the append sink for stateless outputs;
-* ``upsert_partitions`` replaces rows by key inside the partitions a batch
-  touches, the sink for running aggregates emitted in update mode.  Each
-  touched partition is rewritten as one file.
+* ``read_latest`` keeps the newest row per key of such batches, which makes
+  them the sink for running aggregates emitted in update mode.
 """
 
 from __future__ import annotations
@@ -16,25 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this writer created itself."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+from pyspark.sql import types as T
 
 
 def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -51,47 +32,13 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-def upsert_partitions(
-    batch: DataFrame,
-    batch_id: int,
-    table_dir: str,
-    key: str,
-    partition_col: str,
-    staging_dir: str,
-) -> None:
-    """Replace rows of ``table_dir`` by ``key`` with the batch's rows.
+def read_latest(spark: SparkSession, table_dir: str, key: str, schema: T.StructType) -> DataFrame:
+    """Per ``key`` the row of the latest batch that wrote it, from folders of ``write_batch``.
 
-    Only the partitions named in the batch are read and rewritten, through a
-    dynamic partition overwrite; the merged partitions are staged first
-    because Spark cannot overwrite files it is reading in the same job.
+    Batches are only ever added, so a stop at any moment leaves the earlier ones
+    whole, and a replayed batch takes the place of its own folder.
     """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        if path_exists(spark, table_dir):
-            existing = spark.read.parquet(table_dir)
-            touched = batch.select(partition_col).distinct()
-            kept = existing.join(touched, partition_col, "left_semi").join(
-                batch.select(key), key, "left_anti"
-            )
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        staging = os.path.join(staging_dir, f"batch_id={batch_id}")
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .repartition(partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(table_dir)
-        )
-        remove_own_folder(spark, staging)
-    finally:
-        batch.unpersist()
-
-
-def with_month_partition(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    """Add the first day of the row's month as a partition column."""
-    return df.withColumn(name, F.trunc(F.to_date(F.col(ts_col)), "month"))
+    numbered = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(numbered).parquet(table_dir)
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*schema.names), "batch_id").alias("row"))
+    return latest.select("row.*")

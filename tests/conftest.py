@@ -17,7 +17,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["order_lines", "sales_csv_lines", "predict_requests"]
+TABLES = ["order_lines", "counter_lines", "sales_csv_lines", "predict_requests"]
 
 
 def data_root() -> str:

@@ -6,6 +6,7 @@ import csv
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ovenflow.plans import exports
 from ovenflow.sources import csv_exports
@@ -93,3 +94,10 @@ def test_quoted_fields_and_odd_lines(spark):
     assert good[2].pizza_ingredients == 'Tomato, "Basil"'
     assert good[7].quantity is None and good[7].pizza_name is None
     assert bad == {3: "field_count", 5: "field_count", 6: "type"}
+
+
+def test_fields_of_any_length(spark):
+    quoted, unclosed = '"' + 'a,""' * 30_000 + '"', '"' + "b," * 50_000
+    df = spark.createDataFrame([(f"1,{quoted},2",), (f"1,{unclosed}",)], "line string")
+    got = [r[0] for r in df.select(F.transform(csv_exports.split_csv_line(F.col("line")), csv_exports.unquote)).collect()]
+    assert got == [["1", 'a,"' * 30_000, "2"], ["1", "b," * 50_000]]

@@ -64,3 +64,11 @@ def test_score_with_saved_model_binds_by_name(spark, sf0001, tmp_path):
     assert (again["prediction"].to_numpy() == rows["predicted_quantity"].to_numpy()).all()
     same_input = rows.groupby(["hour", "day_of_week", "month"])["predicted_quantity"].nunique()
     assert (same_input == 1).all()
+
+
+def test_text_after_the_object_is_invalid(spark):
+    body = '{"hour": 1, "day_of_week": 2, "month": 3}'
+    bodies = [body, f" {body}\n", f"{body} junk", f"{body}}}", f"{body} {body}", f"{body}, {body}"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id int, body string")
+    valid = {r["request_id"]: r["is_valid"] for r in validate_requests(df).collect()}
+    assert valid == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}

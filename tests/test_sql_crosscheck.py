@@ -20,6 +20,8 @@ CASES = {
     "weekday_hour_demand": (sales.weekday_hour_demand, sql.WEEKDAY_HOUR_DEMAND, True),
     "product_revenue_share": (sales.product_revenue_share, sql.PRODUCT_REVENUE_SHARE, True),
     "order_basket_sizes": (sales.order_basket_sizes, sql.ORDER_BASKET_SIZES, True),
+    "monthly_revenue_by_year": (sales.monthly_revenue_by_year, sql.MONTHLY_REVENUE_BY_YEAR, True),
+    "price_consistency_check": (sales.price_consistency_check, sql.PRICE_CONSISTENCY_CHECK, False),
     "daily_demand": (sales.daily_demand, sql.DAILY_DEMAND, True),
     "monthly_demand": (sales.monthly_demand, sql.MONTHLY_DEMAND, True),
     "hour_size_demand": (sales.hour_size_demand, sql.HOUR_SIZE_DEMAND, True),

@@ -6,27 +6,28 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ovenflow.streaming.sinks import read_batches, upsert_partitions, with_month_partition, write_batch
+from ovenflow.streaming.sinks import read_batches, read_latest, write_batch
 from tests.conftest import assert_same_rows, spark_rows
 
 
 def hourly(spark, rows):
-    df = spark.createDataFrame(rows, "order_timestamp_hour timestamp_ntz, total_quantity bigint")
-    return with_month_partition(df, "order_timestamp_hour", "bucket_month")
-
-
-def test_upsert_replaces_by_key_and_survives_replay(spark, tmp_path):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
-    jan, feb = dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 2, 7, 12)
-    upsert_partitions(hourly(spark, [(jan, 3), (feb, 1)]), 0, table, "order_timestamp_hour", "bucket_month", staging)
-    update = hourly(spark, [(jan, 5), (dt.datetime(2024, 1, 5, 11), 2)])
-    upsert_partitions(update, 1, table, "order_timestamp_hour", "bucket_month", staging)
-    once = spark_rows(spark.read.parquet(table).drop("bucket_month"))
-    upsert_partitions(update, 1, table, "order_timestamp_hour", "bucket_month", staging)
-    twice = spark_rows(spark.read.parquet(table).drop("bucket_month"))
-    expected = [(jan, 5), (dt.datetime(2024, 1, 5, 11), 2), (feb, 1)]
-    assert_same_rows(once, expected)
-    assert_same_rows(twice, expected)
+    return spark.createDataFrame(rows, "order_timestamp_hour timestamp_ntz, total_quantity bigint")
+
+
+def test_latest_rows_survive_stops_and_replays(spark, tmp_path):
+    table = tmp_path / "t"
+    jan, feb, late = dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 2, 7, 12), dt.datetime(2024, 1, 5, 11)
+    first, update = hourly(spark, [(jan, 3), (feb, 1)]), hourly(spark, [(jan, 5), (late, 2)])
+    read = lambda: spark_rows(read_latest(spark, str(table), "order_timestamp_hour", first.schema))
+    (table / "batch_id=0" / "_temporary").mkdir(parents=True)  # the first batch died before its commit
+    assert read() == []
+    write_batch(first, 0, str(table))
+    assert_same_rows(read(), [(jan, 3), (feb, 1)])
+    (table / "batch_id=1" / "_temporary").mkdir(parents=True)  # so did the second
+    assert_same_rows(read(), [(jan, 3), (feb, 1)])
+    for _ in range(2):  # and was replayed twice
+        write_batch(update, 1, str(table))
+        assert_same_rows(read(), [(jan, 5), (late, 2), (feb, 1)])
 
 
 def test_batch_folders_replace_a_replayed_batch(spark, tmp_path):
