@@ -35,8 +35,8 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Fill one dictionary per language from a bounded sample of labelled texts.
 
-    About ``documents_per_language`` documents of each language are drawn by a
-    hash of their text and row, cut into pieces of 1,000 characters, and
+    About ``documents_per_language`` documents of each language are drawn at
+    random with a fixed seed, cut into pieces of 1,000 characters, and
     pieces are taken in hash order until ``dictionary_bytes`` are reached.  What
     reaches the driver is bounded by the number of languages times
     ``dictionary_bytes``.  Rows without text or language are left out; repeated
