@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenflow.operators import cleaning
+from ovenflow.operators import cleaning, reports
 from ovenflow.plans.features import feature_table
 from ovenflow.session import run_path
 from ovenflow.sources import csv_exports
 from ovenflow.sources.sinks import write_parquet
-from ovenflow.sources.tables import read_csv_lines, read_order_lines
+from ovenflow.sources.tables import read_csv_lines, read_order_lines, read_order_lines_csv
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,3 +59,11 @@ def unified_hourly_features(
     out_dir = out_dir or run_path(spark, "unified_hourly_features")
     return feature_table(unified_sales(spark, data_dir, parse_once=True).drop("source"), out_dir, preview)
 
+
+def revenue_share_of_csv_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Revenue and units per category and size of headed order-line CSV files.
+
+    The files of one path share a column order; each path may have its own.
+    """
+    lines = cleaning.parse_order_lines(read_order_lines_csv(spark, *paths))
+    return reports.revenue_share(lines, ["category", "size"])

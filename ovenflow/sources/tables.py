@@ -9,6 +9,7 @@ pushdown; the CSV reader is the till-export layout of ``ORDER_LINES``.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,17 +81,18 @@ def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predict_requests")
 
 
-def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_order_lines_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Read headed order-line CSV files and type them with the declared ``ORDER_LINES`` schema.
 
     Every field is read as text under the header's names, then each declared
-    column is selected by name and cast, so the column order of the files does
-    not matter (Spark takes the names from the first file's header, so all
-    files of one call must share a column order).  Malformed numbers become
-    null instead of failing the job; the cleaning step reports them.  Exports
-    whose files differ in column order go through ``csv_exports`` instead.
+    column is selected by name and cast.  Spark takes the names from the first
+    header below a path, so the files of one path share a column order; each
+    path may have its own.  Malformed numbers become null instead of failing
+    the job; the cleaning step reports them.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return text.select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields]
-    )
+
+    def typed(path: str) -> DataFrame:
+        text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields])
+
+    return reduce(DataFrame.union, map(typed, paths))
