@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from ovenflow.modeling.folds import INDEX, FoldPlan, fold_split, time_index
 from ovenflow.modeling.outliers import iqr_fences, outside
 from ovenflow.operators.features import HOUR_KEY, TARGET
+from ovenflow.session import run_path
+from ovenflow.sources.sinks import write_parquet
 
 PREDICTION_COLUMNS = ["model", "feature_set", "fold", HOUR_KEY, "actual", "predicted", "residual"]
 
@@ -40,12 +42,13 @@ class IndexedFeatures:
 
 
 def index_features(features: DataFrame, k: int = 5, order_col: str = HOUR_KEY) -> IndexedFeatures:
-    """Number feature rows by time and materialise them for repeated fold scans.
+    """Number feature rows by time and write them once for repeated fold scans.
 
-    The numbered table is checkpointed to the shared checkpoint folder, which
-    cuts the lineage back to the raw lines, and kept in memory for the fits.
+    Reading the written table cuts the lineage back to the raw lines, and holds
+    no executor memory after the fits.
     """
-    indexed = time_index(features, order_col).checkpoint(eager=True).persist()
+    path = run_path(features.sparkSession, "indexed-features")
+    indexed = write_parquet(time_index(features, order_col), path)
     return IndexedFeatures(indexed, FoldPlan(indexed.count(), k))
 
 

@@ -1,7 +1,7 @@
 """Forecasting jobs: folds, outlier fences, scaling statistics and backtests.
 
 All jobs start from the hourly feature table of the order lines, written to
-the shared work folder, numbered in time order and checkpointed once.  With
+the shared work folder, numbered in time order and written once more.  With
 ``n`` feature rows and ``t = n // 6``, fold ``i`` (1 to 5) tests rows
 ``n - (6 - i) t`` to ``n - (5 - i) t - 1`` and trains on every earlier row.
 The target is ``total_quantity``.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -136,10 +137,12 @@ def elastic_net_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
     ).orderBy("feature_set", "fold")
 
 
-def rbf_svr_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rbf_svr_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: RbfSvr | None = None
+) -> DataFrame:
     """Approximate RBF support-vector regression on each feature set over the five folds."""
     return _backtest_errors(
-        spark, data_dir, out_dir, "rbf_svr_backtest", [RbfSvr()], FEATURE_SETS, ["feature_set"]
+        spark, data_dir, out_dir, "rbf_svr_backtest", [model or RbfSvr()], FEATURE_SETS, ["feature_set"]
     ).orderBy("feature_set", "fold")
 
 
@@ -147,25 +150,32 @@ def all_models() -> list[object]:
     return [BoostedTrees(), ElasticNet(), RbfSvr()]
 
 
-def backtest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backtest_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Sequence[object] | None = None
+) -> DataFrame:
     """Per-hour test predictions of every model, feature set and fold."""
     out_dir = out_dir or run_path(spark, "backtest_predictions")
     data = indexed_features(spark, data_dir, out_dir)
-    return bt.run_backtests(data, all_models(), FEATURE_SETS, out_dir)
+    return bt.run_backtests(data, models or all_models(), FEATURE_SETS, out_dir)
 
 
-def evaluate_forecast_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_forecast_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: Sequence[object] | None = None
+) -> DataFrame:
     """Errors of three regressors on three feature sets over five folds: 45 rows."""
+    models, keys = models or all_models(), ["model", "feature_set"]
     return _backtest_errors(
-        spark, data_dir, out_dir, "evaluate_forecast_models", all_models(), FEATURE_SETS, ["model", "feature_set"]
+        spark, data_dir, out_dir, "evaluate_forecast_models", models, FEATURE_SETS, keys
     ).orderBy("model", "feature_set", "fold")
 
 
-def outlier_filtered_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def outlier_filtered_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: BoostedTrees | None = None
+) -> DataFrame:
     """Boosted trees on calendar features after dropping outlying training targets per fold."""
     out_dir = out_dir or run_path(spark, "outlier_filtered_backtest")
     data = indexed_features(spark, data_dir, out_dir)
-    preds = bt.run_backtests(data, [BoostedTrees()], CALENDAR_SET, out_dir, filter_outliers=True)
+    preds = bt.run_backtests(data, [model or BoostedTrees()], CALENDAR_SET, out_dir, filter_outliers=True)
     errors = bt.fold_errors(preds, data.plan)
     removed = bt.outlier_counts(data).select("fold", "removed_rows")
     return errors.join(removed, "fold").select(
@@ -179,12 +189,14 @@ def outlier_filtered_backtest(spark: SparkSession, data_dir: str, out_dir: str |
     ).orderBy("fold")
 
 
-def last_fold_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def last_fold_residuals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: BoostedTrees | None = None
+) -> DataFrame:
     """Actual, predicted and residual units for each test hour of the last fold."""
     out_dir = out_dir or run_path(spark, "last_fold_residuals")
     data = indexed_features(spark, data_dir, out_dir)
     last = data.plan.k
-    preds = bt.run_backtests(data, [BoostedTrees()], CALENDAR_SET, out_dir, folds=[last])
+    preds = bt.run_backtests(data, [model or BoostedTrees()], CALENDAR_SET, out_dir, folds=[last])
     return preds.select(HOUR_KEY, "actual", "predicted", "residual").orderBy(HOUR_KEY)
 
 
@@ -212,7 +224,9 @@ def fit_final_model(data: bt.IndexedFeatures, out_dir: str, model: BoostedTrees
     return save_model(data.table.sparkSession, fitted, features, os.path.join(out_dir, "final_model"))
 
 
-def train_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_final_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: BoostedTrees | None = None
+) -> DataFrame:
     """Backtest boosted trees on calendar features, then refit on all rows and save the model.
 
     The refit on all rows does not depend on the fold fits, so it is submitted
@@ -221,8 +235,8 @@ def train_final_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or run_path(spark, "train_final_model")
     data = indexed_features(spark, data_dir, out_dir)
     with ThreadPoolExecutor(max_workers=1) as pool:
-        final = pool.submit(fit_final_model, data, out_dir)
-        preds = bt.run_backtests(data, [BoostedTrees()], CALENDAR_SET, out_dir)
+        final = pool.submit(fit_final_model, data, out_dir, model)
+        preds = bt.run_backtests(data, [model or BoostedTrees()], CALENDAR_SET, out_dir)
         errors = bt.fold_errors(preds, data.plan).select("fold", "train_rows", "test_rows", "mse", "mae", "rmse")
         errors = write_parquet(errors.orderBy("fold"), os.path.join(out_dir, "fold_errors"))
         final.result()

@@ -36,7 +36,6 @@ BOM = "\ufeff"
 ID_COLUMNS = ["pizza_id", "order_id"]
 NUMBER_COLUMNS = ["quantity", "unit_price", "total_price"]
 
-CSV_LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 OUTPUT_COLUMNS = [f.name for f in ORDER_LINES.fields] + ["file_name", "line_no"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
@@ -112,10 +111,14 @@ def tokenise(with_names: DataFrame) -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Tokenise every data line of a table of export lines against its file's header."""
+def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Tokenise every data line of a table of export lines against its file's header.
+
+    ``headers`` (as of ``header_lines``) are those among the lines unless given.
+    """
     data = data_lines(lines)
-    headers = broadcast_if_small(header_lines(lines).withColumnRenamed("file_name", "_hfile"), 100_000)
+    headers = header_lines(lines) if headers is None else headers
+    headers = broadcast_if_small(headers.withColumnRenamed("file_name", "_hfile"), 100_000)
     joined = data.join(headers, data["file_name"] == headers["_hfile"], "left").drop("_hfile")
     return tokenise(joined)
 

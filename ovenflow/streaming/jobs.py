@@ -12,12 +12,10 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ovenflow.operators import cleaning, features, scoring
 from ovenflow.sources import csv_exports
@@ -86,8 +84,9 @@ def read_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # CSV export ingest -----------------------------------------------------------
 
-_WITH_HEADER = T.StructType(CSV_LINES.fields + [T.StructField("header", T.StringType())])
-_HEADER_STATE = T.StructType([T.StructField("header", T.StringType())])
+_HEADERS = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("names", T.ArrayType(T.StringType()))]
+)
 
 
 def export_ingest_stream(
@@ -99,36 +98,19 @@ def export_ingest_stream(
 ) -> StreamingQuery:
     """Ingest export lines as they land: parsed lines and quarantined lines, each once.
 
-    The header of each file is kept in per-file state, so data lines that land
-    in a later micro-batch than their header are still mapped by name.  The
-    state holds one short string per file.
+    Headers go to a table of their own, one short row per file, so data lines
+    that land in a later micro-batch than their header are still mapped by
+    name.  A replayed batch writes its headers anew before it reads the table.
     """
-    columns = _WITH_HEADER.names
-
-    def attach_header(key, batches, state):
-        """Remember each file's header line and attach it to the file's data lines."""
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
-        header = state.get[0] if state.exists else None
-        first = pdf[pdf["line_no"] == 1]
-        if len(first):
-            header = first["line"].iloc[0]
-            state.update((header,))
-        data = pdf[pdf["line_no"] > 1]
-        if len(data):
-            yield data.assign(header=header)[columns]
-
     lines = read_stream(spark, source_dir, CSV_LINES, max_files_per_trigger)
-    with_header = lines.groupBy("file_name").applyInPandasWithState(
-        attach_header, _WITH_HEADER, _HEADER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    headers_dir = os.path.join(out_dir, "headers")
     parsed_dir = os.path.join(out_dir, "lines")
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with_names = csv_exports.data_lines(batch).select(
-            *csv_exports.CSV_LINE_COLUMNS, csv_exports.header_names(F.col("header")).alias("names")
-        )
-        tokens = csv_exports.tokenise(with_names).persist()
+        write_batch(csv_exports.header_lines(batch), batch_id, headers_dir)
+        headers = read_latest(batch.sparkSession, headers_dir, "file_name", _HEADERS)
+        tokens = csv_exports.parse_export_lines(batch, headers).persist()
         try:
             write_batch(csv_exports.typed_lines(tokens.where(F.col("reason").isNull())), batch_id, parsed_dir)
             write_batch(
@@ -139,7 +121,7 @@ def export_ingest_stream(
         finally:
             tokens.unpersist()
 
-    writer = with_header.writeStream.outputMode("append").foreachBatch(sink)
+    writer = lines.writeStream.foreachBatch(sink)
     return _start(writer, os.path.join(out_dir, "checkpoint"), trigger, f"export_ingest_{os.path.basename(out_dir)}")
 
 
