@@ -49,12 +49,13 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add how often each document is to be read: ``rate`` on average, ``copies`` in the first pass.
+    """Add how often to read each document: ``rate`` on average, ``copies`` in the first pass.
 
-    Only documents that no pass would ever read (rate 0) go.
+    Every document stays: the domains are estimates, so a low rate holds a document back
+    without deleting it.
     """
     labels = queries.label_domains(queries.read(spark, sf_dir, "labels"))
-    return mixing.mix_sources(docs, labels, queries.MIX).where("rate > 0")
+    return mixing.mix_sources(docs, labels, queries.MIX)
 
 
 STAGES = [
