@@ -1,6 +1,6 @@
 """Mix a corpus to target shares of domains that overlap.
 
-A naive Bayes classifier, learned from a table of labels, gives each document a
+A logistic regression, learned from a table of labels, gives each document a
 probability for each domain.  Projected-gradient least squares then finds
 nonnegative rates, one per document, such that the expected words per domain meet
 the targets.  All of it is DataFrame work: the sums over documents run as
@@ -9,10 +9,13 @@ aggregations, and a rate is an expression over the document's probabilities.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,6 @@ from ovenflow.modeling.util import broadcast_if_small
 from ovenflow.session import run_path
 from ovenflow.sources.sinks import write_parquet
 
-BUCKETS = 4096
 #: Words and runs of other signs.
 TOKEN = r"\p{L}++|[^\p{L}\s]++"
 
@@ -30,58 +32,73 @@ def literal(values: list[float]) -> F.Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
 
 
-def token_buckets(text_col: str) -> F.Column:
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN), F.lit(0))
-    return F.transform(tokens, lambda t: F.pmod(F.hash(t), F.lit(BUCKETS)))
+def tokens(text_col: str) -> F.Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN), F.lit(0))
 
 
 def learn_domains(
-    docs: DataFrame, labels: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text", labelled_rows: int = 10_000
-) -> dict[str, list[float]]:
-    """Log weights of token buckets per domain, from about ``labelled_rows`` labelled documents at most.
+    docs: DataFrame,
+    labels: DataFrame,
+    domains: list[str],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    labelled_rows: int = 10_000,
+    max_tokens: int = 50_000,
+) -> PipelineModel | None:
+    """Multinomial logistic regression on which tokens a text has, from about ``labelled_rows`` labelled documents at most.
 
     ``labels`` has the id and a string column ``domain``; a document with
-    several labels counts for the first by name.  The last weight of each domain
-    is the log of its share of labels.  Domains without any labelled text weigh
-    all tokens alike.
+    several labels counts for the first by name.  Tokens of at least 3 sampled documents
+    count, the ``max_tokens`` most frequent at most.  The L1 penalty keeps those that tell the
+    domains apart, so a long text isn't judged by the sum of many weak hints.  Without
+    labelled texts of two domains there is nothing to learn, and the result is None.
     """
     known = labels.where(F.col("domain").isin(domains) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("domain").alias("_domain"))
     share = labelled_rows / max(known.count(), labelled_rows)
     drawn = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-    texts = docs.select(id_col, text_col).join(broadcast_if_small(drawn, 2 * labelled_rows), id_col)
-    counted = texts.select("_domain", F.explode(token_buckets(text_col)).alias("bucket")).groupBy("_domain", "bucket").count().collect()
-    labelled = {r["_domain"]: r["count"] for r in drawn.groupBy("_domain").count().collect()}
-    sums = {d: [1.0] * BUCKETS for d in domains}
-    for r in counted:
-        sums[r["_domain"]][r["bucket"]] += r["count"]
-    weights = {}
-    for d in domains:
-        total, prior = sum(sums[d]), (labelled.get(d, 0) + 1) / (sum(labelled.values()) + len(domains))
-        weights[d] = [round(math.log(x / total), 4) for x in sums[d]] + [round(math.log(prior), 4)]
-    return weights
-
-
-def domain_probabilities(weights: Mapping[str, list[float]], buckets: F.Column) -> F.Column:
-    """Posterior of each domain, in hundredths; together 1.  Without tokens the domains' shares decide."""
-    domains = list(weights)
-    first = weights[domains[0]]
-    ratios = [literal([round(x - y, 4) for x, y in zip(weights[d], first)]) for d in domains[1:]]
-    start = F.struct(*[F.lit(weights[d][-1] - first[-1]).alias(f"s{i}") for i, d in enumerate(domains[1:])])
-    sums = F.aggregate(
-        buckets,
-        start,
-        lambda s, b: F.struct(*[(s[f"s{i}"] + r[b]).alias(f"s{i}") for i, r in enumerate(ratios)]),
-        lambda s: F.array(F.lit(0.0), *[s[f"s{i}"] for i in range(len(ratios))]),
+    number = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("_domain")) - 1
+    sample = write_parquet(
+        docs.select(id_col, text_col)
+        .join(broadcast_if_small(drawn, 2 * labelled_rows), id_col)
+        .select(number.cast("double").alias("_domain"), F.array_distinct(tokens(text_col)).alias("_tokens"))
+        .where(F.size("_tokens") > 0),
+        run_path(docs.sparkSession, "labelled-documents"),
+    ).coalesce(8)  # small, and read once per step of the fit
+    if sample.select("_domain").distinct().count() < 2:
+        return None
+    present = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=max_tokens, minDF=min(3, sample.count()), binary=True)
+    regression = LogisticRegression(
+        featuresCol="_features",
+        labelCol="_domain",
+        probabilityCol="_probability",
+        rawPredictionCol="_raw",
+        predictionCol="_prediction",
+        family="multinomial",
+        regParam=0.003,
+        elasticNetParam=1.0,
+        maxIter=60,
     )
+    return Pipeline(stages=[present, regression]).fit(sample)
 
-    def shares(sums: F.Column) -> F.Column:
-        powers = F.transform(sums, lambda x: F.exp(x - F.array_max(sums)))
-        total = F.aggregate(powers, F.lit(0.0), lambda t, x: t + x)
-        rounded = [F.round(powers[i] / total, 2) for i in range(1, len(domains))]
-        return F.array(F.greatest(F.lit(0.0), F.round(1 - sum(rounded), 2)), *rounded)
 
-    # The lambda gives the sums a name, so that they aren't computed anew for each use.
-    return F.transform(F.array(sums), shares)[0]
+def judge_domains(docs: DataFrame, model: PipelineModel | None, n_domains: int, text_col: str = "text") -> DataFrame:
+    """Add ``n_words`` and ``probabilities``: the posterior of each domain in hundredths, together 1.
+
+    Without a model all domains are equally likely.
+    """
+    read = docs.withColumn("_all", tokens(text_col)).withColumns(
+        {"n_words": F.size("_all").cast("long"), "_tokens": F.array_distinct("_all")}
+    )
+    if model is None:
+        found = read.withColumn("_posterior", F.array(*[F.lit(1 / n_domains)] * n_domains))
+    else:
+        found = model.transform(read).withColumn("_posterior", vector_to_array("_probability"))
+    # Domains that no label names come after those that the model knows.
+    later = [F.round(F.coalesce(F.get("_posterior", F.lit(i)), F.lit(0.0)), 2) for i in range(1, n_domains)]
+    first = F.greatest(F.lit(0.0), F.round(1 - sum(later), 2))
+    return found.withColumn("probabilities", F.array(first, *later)).select(
+        *[c for c in docs.columns if c.lower() not in ("n_words", "probabilities")], "n_words", "probabilities"
+    )
 
 
 def rate_after(steps: list[list[float]], probabilities: F.Column) -> F.Column:
@@ -145,16 +162,13 @@ def mix_sources(
     ``copies`` is ``rate`` rounded up or down by a hash of the id, so that the
     copies add up to the rates over many documents.
 
-    Null and empty texts have no words, get the probabilities that the labels'
-    shares give and change no total.  Repeated rows each count.  An empty table
+    Null and empty texts have no words, get the model's probabilities for a text
+    without known tokens and change no total.  Repeated rows each count.  An empty table
     gives an empty one.  Existing columns of the four names are replaced.
     """
-    weights = learn_domains(docs, labels, list(targets), id_col, text_col)
+    model = learn_domains(docs, labels, list(targets), id_col, text_col)
     judged = write_parquet(
-        docs.withColumn("_buckets", token_buckets(text_col))
-        .withColumn("n_words", F.size("_buckets").cast("long"))
-        .withColumn("probabilities", domain_probabilities(weights, F.col("_buckets")))
-        .drop("_buckets"),
+        judge_domains(docs, model, len(targets), text_col),
         run_path(docs.sparkSession, "judged-documents"),  # read for the fit and for the result
     )
     steps = fit_rates(judged.select("probabilities", "n_words"), targets)
