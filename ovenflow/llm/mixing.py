@@ -14,7 +14,7 @@ from collections.abc import Mapping
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +43,17 @@ def learn_domains(
     id_col: str = "doc_id",
     text_col: str = "text",
     labelled_rows: int = 10_000,
-    max_tokens: int = 50_000,
+    max_tokens: int = 2_000,
+    min_documents: int = 3,
 ) -> PipelineModel | None:
     """Multinomial logistic regression on which tokens a text has, from about ``labelled_rows`` labelled documents at most.
 
     ``labels`` has the id and a string column ``domain``; a document with
-    several labels counts for the first by name.  Tokens of at least 3 sampled documents
-    count, the ``max_tokens`` most frequent at most.  The L1 penalty keeps those that tell the
-    domains apart, so a long text isn't judged by the sum of many weak hints.  Without
-    labelled texts of two domains there is nothing to learn, and the result is None.
+    several labels counts for the first by name.  Of the tokens in at least ``min_documents``
+    sampled documents, the ``max_tokens`` that are spread least evenly over the domains count.
+    The L1 penalty keeps few of them, so a long text isn't judged by the sum of many weak
+    hints.  Where no token tells two domains apart there is nothing to learn, and the
+    result is None.
     """
     known = labels.where(F.col("domain").isin(domains) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("domain").alias("_domain"))
     share = labelled_rows / max(known.count(), labelled_rows)
@@ -64,9 +66,22 @@ def learn_domains(
         .where(F.size("_tokens") > 0),
         run_path(docs.sparkSession, "labelled-documents"),
     ).coalesce(8)  # small, and read once per step of the fit
-    if sample.select("_domain").distinct().count() < 2:
+    sizes = {r["_domain"]: r["count"] for r in sample.groupBy("_domain").count().collect()}
+    expected = {d: F.col("n") * (size / sum(sizes.values())) for d, size in sizes.items()}
+    telling = (
+        sample.select("_domain", F.explode("_tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), *[F.count_if(F.col("_domain") == d).alias(f"n{d:.0f}") for d in sizes])
+        .where(F.col("n") >= min_documents)
+        .withColumn("uneven", sum(((F.col(f"n{d:.0f}") - e) ** 2 / e for d, e in expected.items()), F.lit(0.0)))
+        .where("uneven > 1e-6")
+        .orderBy(F.desc("uneven"), "token")
+        .limit(max_tokens)
+    )
+    vocabulary = [r["token"] for r in telling.select("token").collect()]
+    if not vocabulary:
         return None
-    present = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=max_tokens, minDF=min(3, sample.count()), binary=True)
+    present = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_features")
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_domain",
