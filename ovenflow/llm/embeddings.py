@@ -4,13 +4,15 @@ Every vector starts with neighbours from random partitions of the space; then
 neighbours of neighbours are compared and the best kept, until no more links
 appear.  Where a list is full of links it is enlarged to all vectors that
 links connect.  The recall is audited against a full comparison of a fixed number
-of vectors, and the search goes on from new partitions where it falls short.
+of vectors, small groups apart from large ones, and the search goes on from new
+partitions where it falls short.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -118,11 +120,15 @@ def count_links(vectors: DataFrame, components: DataFrame, threshold: float, til
     return dealt.mapInPandas(counted, "node long, component long, links long").groupBy("node", "component").agg(F.sum("links").alias("links"))
 
 
-def audited_recall(vectors: DataFrame, counts: DataFrame, threshold: float, queries: int) -> float:
-    """Share of all links of ``queries`` vectors, drawn by hash, that were found."""
-    drawn = vectors.orderBy(F.xxhash64("node"), "node").limit(queries).select("node", "vector").toPandas()
-    if drawn.empty:
-        return 1.0
+def true_links(vectors: DataFrame, counts: DataFrame, threshold: float, neighbours: int, queries: int) -> DataFrame:
+    """Compare drawn vectors with all others: ``node``, ``crowded`` and ``true_links``, copies counted each.
+
+    By hash, ``queries`` vectors are drawn from those with more than ``neighbours`` found
+    links and as many from the others, so that a large group leaves room for small ones.
+    """
+    known = vectors.join(counts.select("node", "links"), "node", "left").withColumn("crowded", F.coalesce(F.col("links") > neighbours, F.lit(False)))
+    some = lambda side: known.where(side).orderBy(F.xxhash64("node"), "node").limit(queries).select("node", "vector", "crowded")
+    drawn = some(F.col("crowded")).union(some(~F.col("crowded"))).toPandas()
     sent = vectors.sparkSession.sparkContext.broadcast(drawn)
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,12 +141,18 @@ def audited_recall(vectors: DataFrame, counts: DataFrame, threshold: float, quer
                 n = len(asked)
                 near = (rows[:n] @ rows[n:].T >= threshold) & (lengths[:n, None] == lengths[None, n:])
                 near &= asked["node"].to_numpy()[:, None] != part["node"].to_numpy()[None, :]
-                yield pd.DataFrame({"node": asked["node"], "true_links": near @ part["copies"].to_numpy()})
+                yield pd.DataFrame({"node": asked["node"], "crowded": asked["crowded"], "true_links": near @ part["copies"].to_numpy()})
+
+    found = vectors.select("node", "vector", "copies").mapInPandas(searched, "node long, crowded boolean, true_links long")
+    return found.groupBy("node", "crowded").agg(F.sum("true_links").alias("true_links"))
 
-    true = vectors.mapInPandas(searched, "node long, true_links long").groupBy("node").agg(F.sum("true_links").alias("true_links"))
-    found = F.least("true_links", F.coalesce("links", F.lit(0)))
-    total = true.join(counts, "node", "left").agg(F.sum("true_links"), F.sum(found)).first()
-    return 1.0 if not total[0] else total[1] / total[0]
+
+def audited_recall(audited: DataFrame, counts: DataFrame) -> float:
+    """Mean share of its links that were found for an audited vector, in large or in small groups, whichever is less."""
+    found = F.least("true_links", F.coalesce("links", F.lit(0))) / F.col("true_links")
+    of_vector = audited.where("true_links > 0").join(counts, "node", "left").select("crowded", found.alias("recall"))
+    least = of_vector.groupBy("crowded").agg(F.avg("recall").alias("recall")).agg(F.min("recall")).first()[0]
+    return 1.0 if least is None else least
 
 
 def near_duplicate_vectors(
@@ -152,15 +164,15 @@ def near_duplicate_vectors(
     tables: int = 6,
     least_recall: float = 0.97,
     audit_queries: int = 1000,
-    max_restarts: int = 5,
 ) -> DataFrame:
     """One row per row of ``table``: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link at a cosine of ``threshold`` or more, in double precision;
     ``n_links`` counts the other rows linked directly, copies included.
     ``component_id`` is the smallest id reachable, and ``kept`` marks its row.
-    Links are missed at the rate that the audit measures; a warning says so
-    when ``least_recall`` isn't reached after ``max_restarts`` new partitions.
+    Links are missed at the rate that the audit measures.  The search goes on from new
+    partitions until ``least_recall`` is reached; where they bring no further
+    link before that, a warning says so.
 
     Vectors that are null, empty, zero or hold a null or non-finite component link
     with nothing, and so do vectors of different lengths with each other.  Rows
@@ -176,8 +188,9 @@ def near_duplicate_vectors(
         run_path(spark, "distinct-vectors"),
     )
     work = run_path(spark, "neighbour-lists")
-    lists = None
-    for restart in range(max_restarts + 1):
+    lists = audited = None
+    settled = -1
+    for restart in count():
         candidates = from_partitions(vectors, restart, tables, neighbours)
         lists = write_parquet(keep_best(candidates if lists is None else candidates.union(lists), neighbours), f"{work}/{restart}-0")
         links = lists.where(F.col("similarity") >= threshold).count()
@@ -188,11 +201,15 @@ def near_duplicate_vectors(
                 break
         linked = lists.where(F.col("similarity") >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b"))
         counts = write_parquet(count_links(vectors, connected_components(linked), threshold), f"{work}/{restart}-counts")
-        recall = audited_recall(vectors, counts, threshold, audit_queries)
+        if audited is None:
+            audited = write_parquet(true_links(vectors, counts, threshold, neighbours, audit_queries), run_path(spark, "audited-vectors"))
+        recall = audited_recall(audited, counts)
         if recall >= least_recall:
             break
-    else:
-        warnings.warn(f"near-duplicate vectors: {recall:.3f} of the audited links were found", stacklevel=2)
+        if links == settled:
+            warnings.warn(f"near-duplicate vectors: {recall:.3f} of an audited vector's links were found", stacklevel=2)
+            break
+        settled = links
     found = vectors.join(counts, "node", "left").select(
         "vector", "node", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )

@@ -37,6 +37,19 @@ def test_equals_comparing_all(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, _ in odd)
 
 
+def test_large_group_does_not_hide_missed_pairs(spark):
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((6000, 64)).astype(np.float32)
+    rows[:600] = rows[0] + 0.1 * rng.standard_normal((600, 64))
+    rows[3300:] = rows[600:3300] + 0.4 * rng.standard_normal((2700, 64))
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id int, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in embeddings.near_duplicate_vectors(df, tables=1).collect()}
+    unit = rows[600:].astype(float) / np.linalg.norm(rows[600:].astype(float), axis=1, keepdims=True)
+    pairs = np.flatnonzero((unit[:2700] * unit[2700:]).sum(axis=1) >= 0.9) + 600
+    assert len(pairs) > 1000
+    assert np.mean([got[i] == 1 for i in pairs.tolist()]) >= 0.96
+
+
 def test_lists_enlarge_over_tiles(spark):
     rng = np.random.default_rng(7)
     rows = (np.ones(8) + 0.35 * rng.standard_normal((200, 8))).astype(np.float32)
