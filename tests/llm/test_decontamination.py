@@ -55,3 +55,19 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert find_contamination(docs, none).first()["n_hit"] == 0
     assert find_contamination(docs.limit(0), none).collect() == []
+
+
+def test_large_benchmark_in_parts(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(rng.choice(["ab", "b", "é", "c1", "日本"]) for _ in range(n))
+    items = [(i, text(rng.choice([3, 12, 25, 200]))) for i in range(30)]
+    docs = [(i, f"{text(8)}. {items[i][1][:90]} {items[i - 1][1]}, {text(8)}") for i in range(30)] + [(3, None), (None, items[0][1])]
+    df = spark.createDataFrame(docs, "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    whole = find_contamination(df, benchmark)
+    parts = find_contamination(df, benchmark, part_bytes=500)
+    assert parts.columns == whole.columns
+    got = sorted(parts.collect(), key=str)
+    assert got == sorted(whole.collect(), key=str)
+    for r in got:
+        assert (r["n_words"], r["n_hit"], r["items"]) == by_search(r["text"], items)
