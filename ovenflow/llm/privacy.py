@@ -117,6 +117,36 @@ def near_words(text: F.Column, span: F.Column, reach: int) -> F.Column:
     )
 
 
+def word_spans(text: F.Column, kinds: F.Column) -> F.Column:
+    """Every place of the words that are keys of ``kinds``, as structs of kind, start, end and value."""
+    found = F.aggregate(
+        F.arrays_zip(
+            F.split(text, r"[\p{L}\p{N}]++", -1).alias("gap"),
+            F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), F.lit(0)).alias("word"),
+        ),
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("found")),
+        lambda s, x: F.struct(
+            (s["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["word"]), F.lit(0))).alias("at"),
+            F.when(
+                F.coalesce(F.map_contains_key(kinds, F.lower(F.coalesce(x["word"], F.lit("")))), F.lit(False)),
+                F.array_append(
+                    s["found"],
+                    F.struct(
+                        kinds[F.lower(x["word"])].alias("kind"),
+                        (s["at"] + F.length(x["gap"])).alias("start"),
+                        (s["at"] + F.length(x["gap"]) + F.length(x["word"])).alias("end"),
+                        F.lower(x["word"]).alias("value"),
+                    ),
+                ),
+            )
+            .otherwise(s["found"])
+            .alias("found"),
+        ),
+        lambda s: s["found"],
+    )
+    return F.array_sort(found)
+
+
 def disclosing_words(contexts: DataFrame, docs: DataFrame, text_col: str, threshold: float, min_documents: int) -> DataFrame:
     """Pairs of ``value`` and ``word`` with the share of the value's information that the word discloses.
 
@@ -154,13 +184,13 @@ def find_personal_data(
     """Add ``spans`` to every row of ``docs``: structs of kind, start, end and value, by kind and start.
 
     Kinds are email, ip, card and phone, then ``general`` and ``remove`` for
-    words within ``reach`` characters of one of these that disclose at least
-    ``generalise_at`` and ``remove_at`` of it, seen near it in at least
-    ``min_documents`` documents.
+    words that disclose at least ``generalise_at`` and ``remove_at`` of one of
+    these, seen within ``reach`` characters of it in at least ``min_documents``
+    documents.  Such words are found wherever they stand, in all documents.
 
     Null texts count as empty and have no spans.  Rows that share an id and a text
     get the same spans; rows that share an id only don't mix.  Rows without id
-    get the spans by form only.  An empty table gives an empty one; an existing
+    don't count for what a word discloses.  An empty table gives an empty one; an existing
     column ``spans`` is replaced.
     """
     spark = docs.sparkSession
@@ -177,16 +207,19 @@ def find_personal_data(
     contexts = write_parquet(held, run_path(spark, "personal-contexts"))
     telling = disclosing_words(contexts, docs, text_col, generalise_at, min_documents)
     kind = F.when(F.col("disclosed") >= remove_at, "remove").otherwise("general")
-    added = (
-        contexts.join(telling, ["value", "word"])
-        .groupBy("doc", "start", "end", "word")
-        .agg(F.max(kind).alias("kind"))
+    words = write_parquet(telling.groupBy("word").agg(F.max(kind).alias("kind")), run_path(spark, "disclosing-words"))
+    held_words = (
+        found.select(key.alias("doc"), F.explode(F.array_distinct(F.split(F.lower(text), WORD))).alias("word"))
+        .join(broadcast_if_small(words, 200_000), "word")
         .groupBy("doc")
-        .agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", F.col("word").alias("value")))).alias("_words"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("_words"))
     )
-    added = write_parquet(added, run_path(spark, "disclosing-words"))
-    joined = found.withColumn("doc", key).join(broadcast_if_small(added, 20_000), "doc", "left").drop("doc")
-    return joined.withColumn("spans", F.when(F.col("_words").isNull(), F.col("spans")).otherwise(F.concat("spans", "_words"))).drop("_words")
+    held_words = write_parquet(held_words, run_path(spark, "documents-with-words"))
+    joined = found.withColumn("doc", key).join(broadcast_if_small(held_words, 20_000), "doc", "left").drop("doc")
+    # Words inside a value go with it.
+    outside = lambda w: ~F.exists("spans", lambda s: (s["start"] <= w["start"]) & (w["end"] <= s["end"]))
+    added = F.filter(word_spans(text, F.col("_words")), outside)
+    return joined.withColumn("spans", F.when(F.col("_words").isNull(), F.col("spans")).otherwise(F.concat("spans", added))).drop("_words")
 
 
 def without_spans(text: F.Column, spans: F.Column) -> F.Column:

@@ -77,6 +77,15 @@ def test_telling_words_go_too(spark):
     assert privacy.find_personal_data(df.limit(0)).collect() == []
 
 
+def test_telling_words_go_everywhere(spark):
+    docs = [(i, f"write to Zebulon at z@corp.example today {'and so on ' * 20} said Zebulon") for i in range(5)]
+    docs += [(5, "ask ZEBULON, not corp"), (None, "Zebulon")] + [(10 + i, "write to all at noon today and so on said corp") for i in range(400)]
+    found = privacy.find_personal_data(spark.createDataFrame(docs, "doc_id int, text string"))
+    for r in found.withColumn("clean", privacy.without_spans(F.col("text"), F.col("spans"))).collect():
+        assert "zebulon" not in r["clean"].lower() and r["text"].lower().count("zebulon") == sum(s["value"] == "zebulon" for s in r["spans"])
+        assert all(r["text"][s["start"] : s["end"]].lower() == s["value"] for s in r["spans"])
+
+
 def test_overlapping_spans(spark):
     kind = "array<struct<kind:string,start:int,end:int,value:string>>"
     df = spark.createDataFrame([("abcdefghij", [("ip", 2, 5, ""), ("card", 4, 6, ""), ("remove", 8, 9, "")])], f"t string, s {kind}")
