@@ -148,28 +148,30 @@ def word_spans(text: F.Column, kinds: F.Column) -> F.Column:
 
 
 def disclosing_words(contexts: DataFrame, docs: DataFrame, text_col: str, threshold: float, min_documents: int) -> DataFrame:
-    """Pairs of ``value`` and ``word`` with the share of the value's information that the word discloses.
+    """Words with the largest share of a value's information that each ``disclosed``.
 
     A value that occurs in a share p of the documents carries -log p; a word near
     it in a share q of the documents that have the word leaves -log q of that
-    open.  Pairs below ``threshold`` or with fewer than ``min_documents``
-    documents are left out.
+    open.  Most values are too rare to be judged one by one, so all values
+    together are judged as one more: a word that hardly occurs without some value
+    near it discloses that there was one.  Words below ``threshold`` or with
+    fewer than ``min_documents`` documents are left out.
     """
-    near = contexts.groupBy("value", "word").agg(F.count_distinct("doc").alias("together")).where(F.col("together") >= min_documents)
-    near = write_parquet(near, run_path(docs.sparkSession, "near-words"))
+    spark = docs.sparkSession
+    together = F.count_distinct("doc").alias("together")
+    enough = F.col("together") >= min_documents
+    of_value = contexts.groupBy("value").agg(F.count_distinct("doc").alias("value_documents"))
+    near_one = contexts.groupBy("value", "word").agg(together).where(enough).join(of_value, "value").drop("value")
+    with_any = F.lit(contexts.select("doc").distinct().count())
+    near_any = contexts.groupBy("word").agg(together).where(enough).withColumn("value_documents", with_any)
+    near = write_parquet(near_one.unionByName(near_any), run_path(spark, "near-words"))
     words = broadcast_if_small(near.select("word").distinct(), 200_000)
     all_words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), WORD))).alias("word"))
     frequency = all_words.join(words, "word", "left_semi").groupBy("word").agg(F.count("*").alias("documents"))
-    of_value = contexts.groupBy("value").agg(F.count_distinct("doc").alias("value_documents"))
     total = F.lit(float(max(docs.count(), 2)))
     information = F.log(total / F.least(F.col("value_documents"), total - 1))
     open_part = F.log(F.greatest(F.lit(1.0), F.col("documents") / F.col("together")))
-    return (
-        near.join(frequency, "word")
-        .join(of_value, "value")
-        .select("value", "word", (1 - open_part / information).alias("disclosed"))
-        .where(F.col("disclosed") >= threshold)
-    )
+    return near.join(frequency, "word").groupBy("word").agg(F.max(1 - open_part / information).alias("disclosed")).where(F.col("disclosed") >= threshold)
 
 
 def find_personal_data(
@@ -185,8 +187,8 @@ def find_personal_data(
 
     Kinds are email, ip, card and phone, then ``general`` and ``remove`` for
     words that disclose at least ``generalise_at`` and ``remove_at`` of one of
-    these, seen within ``reach`` characters of it in at least ``min_documents``
-    documents.  Such words are found wherever they stand, in all documents.
+    these, or of there being any, seen within ``reach`` characters of it in at
+    least ``min_documents`` documents.  Such words are found wherever they stand, in all documents.
 
     Null texts count as empty and have no spans.  Rows that share an id and a text
     get the same spans; rows that share an id only don't mix.  Rows without id
@@ -207,7 +209,7 @@ def find_personal_data(
     contexts = write_parquet(held, run_path(spark, "personal-contexts"))
     telling = disclosing_words(contexts, docs, text_col, generalise_at, min_documents)
     kind = F.when(F.col("disclosed") >= remove_at, "remove").otherwise("general")
-    words = write_parquet(telling.groupBy("word").agg(F.max(kind).alias("kind")), run_path(spark, "disclosing-words"))
+    words = write_parquet(telling.select("word", kind.alias("kind")), run_path(spark, "disclosing-words"))
     held_words = (
         found.select(key.alias("doc"), F.explode(F.array_distinct(F.split(F.lower(text), WORD))).alias("word"))
         .join(broadcast_if_small(words, 200_000), "word")

@@ -86,6 +86,13 @@ def test_telling_words_go_everywhere(spark):
         assert all(r["text"][s["start"] : s["end"]].lower() == s["value"] for s in r["spans"])
 
 
+def test_words_near_rare_values(spark):
+    docs = [(i, f"all is well, Zebulon reads a{i}@corp.example at noon") for i in range(6)]
+    docs += [(10 + i, "all is well, nobody reads at noon") for i in range(200)]
+    for r in privacy.find_personal_data(spark.createDataFrame(docs, "doc_id int, text string")).collect():
+        assert [s["value"] for s in r["spans"]] == ([f"a{r['doc_id']}@corp.example", "zebulon"] if r["doc_id"] < 6 else [])
+
+
 def test_overlapping_spans(spark):
     kind = "array<struct<kind:string,start:int,end:int,value:string>>"
     df = spark.createDataFrame([("abcdefghij", [("ip", 2, 5, ""), ("card", 4, 6, ""), ("remove", 8, 9, "")])], f"t string, s {kind}")
