@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenflow.llm import decontamination, embeddings, language, mixing, privacy, simhash, tokens, toxicity, url_filter
+from ovenflow.llm import (
+    centroids,
+    decontamination,
+    embeddings,
+    language,
+    mixing,
+    privacy,
+    quality,
+    repetition,
+    simhash,
+    tokens,
+    toxicity,
+    url_filter,
+)
 from ovenflow.sources.tables import table_path
 
 
@@ -26,9 +39,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.count_tokens(docs, tokenizer).drop("text")
 
 
-def held_out() -> F.Column:
-    """Whether a document is kept from training: a fixed quarter of all ids."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(parts: int = 4, part: int = 2) -> F.Column:
+    """Whether a document is kept from training: a fixed one of ``parts`` equal parts of all ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +128,40 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors that are linked by a cosine of 0.9 or more."""
     return embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components: 16 centroids, moved three times."""
+    found = centroids.cluster_vectors(read(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Stretches of repeating words in every document: their number, the one with most periods, and hashes.
+
+    ``runs_sha256`` is of all runs, ``collapsed_sha256`` of the text with one period of each.
+    """
+    found = repetition.find_repetition(docs.select("doc_id", "text"))
+    more_periods = lambda a, b: a["length"] * b["period"] >= b["length"] * a["period"]
+    longest = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))),
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(more_periods(best, run), best).otherwise(run),
+    )
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of all ids."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(5, 0))
+    found = quality.score_quality(docs, quality.learn_quality(docs, labels))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
