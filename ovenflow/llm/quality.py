@@ -11,7 +11,6 @@ capital letters, digits or odd signs.
 from __future__ import annotations
 
 import operator
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,37 +28,30 @@ from ovenflow.sources.sinks import write_parquet
 
 #: Stands for a word that repeats the one before it.
 REPEAT = "↻"
-#: Words looked up at once, and words whose form is remembered within a task.
-BLOCK_WORDS = 100_000
-REMEMBERED_WORDS = 500_000
+#: Words looked up at once.
+BLOCK_WORDS = 200_000
 
 
 def form(word: str) -> str:
-    """The kinds of signs in a word: ``A`` capitals, ``a`` other letters, ``0`` digits, others as they are."""
-    if word.isalpha():
-        return "a" if word.islower() else "A" if word.isupper() else "Aa"
-    shown = re.sub(r"\d+", "0", re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a", word))
-    return shown[:8]
+    """A word's case, and its last sign unless that is a letter; ``0`` stands for all digits.
+
+    A form holds a space, so that no word can equal it.
+    """
+    last = word[-1]
+    return ("A " if word.isupper() else "a ") + ("" if last.isalpha() else "0" if last.isdecimal() else last)
 
 
-class Lookup(dict):
-    """Number of each word: its own if it is known, else that of its form, else 0."""
+class Lookup:
+    """Numbers the words of a text: a known word has its own number, others that of their form, or 0."""
 
     def __init__(self, words: tuple[str, ...]):
         self.known = {w: i + 1 for i, w in enumerate(words)}
 
-    def __missing__(self, word: str) -> int:
-        number = self.known.get(word) or self.known.get(form(word), 0)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = number
-        return number
-
     def numbers(self, text: str) -> np.ndarray:
-        words = text.split()
-        found = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        words, known = text.split(), self.known.get
+        found = np.array([known(w) or known(form(w), 0) for w in words], dtype=np.int64)
         repeats = np.fromiter(map(operator.eq, words[1:], words), dtype=bool, count=max(len(words) - 1, 0))
-        found[1:][repeats] = self.known.get(REPEAT, 0)
+        found[1:][repeats] = known(REPEAT, 0)
         return found
 
 
@@ -124,21 +116,31 @@ def word_meanings(docs: DataFrame, words: tuple[str, ...], text_col: str, dimens
     vector per known word, and Spark adds them up.  Row 0 is for words without number.
     """
     rng = np.random.default_rng(1)
-    places = rng.integers(0, dimensions, (len(words) + 1, marks))
-    signs = rng.choice([-1.0, 1.0], (len(words) + 1, marks))
-    signs[0] = 0
+    places = rng.integers(0, dimensions, (marks, len(words) + 1))
+    signs = rng.choice([-1.0, 1.0], (marks, len(words) + 1))
+    signs[:, 0] = 0
     size = (len(words) + 1) * dimensions
+    apart = np.zeros(window, dtype=np.int64)
 
     def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookup, total = Lookup(words), np.zeros(size)
+
+        def add(texts: list[np.ndarray]) -> None:
+            numbers = np.concatenate(texts)
+            for shift in range(-window, window + 1):
+                of, near = numbers[max(-shift, 0) : len(numbers) - max(shift, 0)], numbers[max(shift, 0) : len(numbers) + min(shift, 0)]
+                for place, sign in zip(places, signs):
+                    np.add(total, np.bincount(of * dimensions + place[near], sign[near], size), out=total)
+
+        waiting, count = [apart], 0
         for batch in batches:
             for text in batch["text"]:
-                numbers = lookup.numbers(text)
-                for shift in range(min(window + 1, len(numbers))):
-                    left, right = numbers[: len(numbers) - shift], numbers[shift:]
-                    for of, near in [(left, right), (right, left)][: 2 if shift else 1]:
-                        for mark in range(marks):
-                            np.add.at(total, of * dimensions + places[near, mark], signs[near, mark])
+                waiting += [lookup.numbers(text), apart]
+                count += len(waiting[-2])
+                if count >= BLOCK_WORDS:
+                    add(waiting)
+                    waiting, count = [apart], 0
+        add(waiting)
         rows = total.reshape(-1, dimensions)
         used = np.flatnonzero(np.abs(rows).sum(axis=1))
         if len(used):
@@ -165,7 +167,7 @@ def learn_quality(
     text_col: str = "text",
     label_col: str = "quality",
     labelled_rows: int = 10_000,
-    min_documents: int = 20,
+    min_documents: int = 50,
     dimensions: int = 128,
     hidden: int = 24,
 ) -> QualityModel:

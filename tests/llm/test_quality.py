@@ -40,6 +40,17 @@ def test_held_out_texts(spark):
     assert np.mean(bad) < 0.1  # probabilities, not only an order
 
 
+def test_meanings_are_sums_over_neighbours(spark):
+    texts, words = ["a b c a", "c", None, "", "b x b"], ("a", "b", "c")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
+    own = quality.word_meanings(docs, words, "text", 4096, window=0)
+    near = quality.word_meanings(docs, words, "text", 4096, window=1)
+    expected = {"a": {"a": 2, "b": 1, "c": 1}, "b": {"b": 3, "a": 1, "c": 1}, "c": {"c": 2, "a": 1, "b": 1}}
+    for i, word in enumerate(words):
+        total = sum(n * own[words.index(w) + 1] for w, n in expected[word].items())
+        np.testing.assert_allclose(near[i + 1], total / np.linalg.norm(total), atol=1e-12)
+
+
 def test_without_examples(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string")
     for labels, score in [("select 1 as doc_id, 1 as quality where false", 0.5), ("select 1 as doc_id, 1 as quality", 1.0)]:
