@@ -17,8 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +110,8 @@ def best_temperature(values: np.ndarray, y: np.ndarray) -> float:
 def word_meanings(docs: DataFrame, words: tuple[str, ...], text_col: str, dimensions: int, window: int = 2, marks: int = 4) -> np.ndarray:
     """For each known word the sum of the random vectors of itself and its neighbours, over all texts.
 
-    Sums are whole numbers, so the order in which tasks finish doesn't matter.  A task sends one
-    vector per known word, and Spark adds them up.  Row 0 is for words without number.
+    Sums are whole numbers, so the order in which tasks finish doesn't matter.  A task sends its
+    sums, at most one per word and dimension, and Spark adds them up.  Row 0 is for words without number.
     """
     rng = np.random.default_rng(1)
     places = rng.integers(0, dimensions, (marks, len(words) + 1))
@@ -141,21 +139,20 @@ def word_meanings(docs: DataFrame, words: tuple[str, ...], text_col: str, dimens
                     add(waiting)
                     waiting, count = [apart], 0
         add(waiting)
-        rows = total.reshape(-1, dimensions)
-        used = np.flatnonzero(np.abs(rows).sum(axis=1))
-        if len(used):
-            yield pd.DataFrame({"word": used, "vector": list(rows[used])})
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": used, "total": total[used]})
 
     summed = (
         docs.select(F.col(text_col).alias("text"))
         .where("text is not null")
-        .mapInPandas(added, "word int, vector array<double>")
-        .groupBy("word")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector"))
+        .mapInPandas(added, "cell int, total bigint")
+        .groupBy("cell")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()  # at most one row per component of the known words
     )
-    out = np.zeros((len(words) + 1, dimensions))
-    for r in summed.collect():  # one row per known word
-        out[r["word"]] = r["vector"]
+    out = np.zeros(size)
+    out[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+    out = out.reshape(-1, dimensions)
     out[0] = 0
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1)
 
@@ -167,15 +164,15 @@ def learn_quality(
     text_col: str = "text",
     label_col: str = "quality",
     labelled_rows: int = 10_000,
-    min_documents: int = 50,
-    dimensions: int = 128,
+    min_share: float = 0.01,
+    dimensions: int = 64,
     hidden: int = 24,
 ) -> QualityModel:
     """Learn from ``labels`` (id and label 0 or 1) and from all texts of ``docs``.
 
     The network is fitted to about ``labelled_rows`` labelled texts at most, drawn by a
     hash of their id, so memory on the driver is bounded; one in five of them sets the temperature.
-    Words and forms in at least ``min_documents`` of these texts are the known ones.
+    Words and forms in at least ``min_share`` of these texts, and in three, are the known ones.
     Their meanings come from all texts.  With several labels for an id the largest
     counts; other values than 0 and 1 and null ids are left out.  Without examples of both
     kinds every text gets the same score: the share of label 1, or 0.5 without any example.
@@ -208,7 +205,7 @@ def learn_quality(
         .mapInPandas(counted, "word string, documents bigint")
         .groupBy("word")
         .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= max(3, min_share * sum(totals.values())))
     )
     words = tuple(sorted(r["word"] for r in often.collect()))
     meanings = word_meanings(docs, words, text_col, dimensions)
