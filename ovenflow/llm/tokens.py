@@ -1,9 +1,10 @@
 """Token counts of whole texts with a public tokenizer.
 
 Texts go to Python as Arrow batches and only lengths come back.  Inside a
-batch the texts are cut into pieces at white space and encoded in groups of
-about equal size, so one very long text neither holds up a group nor makes the
-encodings of a group outgrow the task's memory.
+batch the texts are cut into pieces at white space, and the pieces are counted in groups
+of about equal size in bytes, so one very long text neither holds up a group nor makes the
+encodings of a group outgrow the task's memory.  Tokens don't span white space, so each
+different word is encoded once and its length remembered within the task.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of one piece of a text, and of one group of pieces that is encoded together.
+#: Characters of one piece of a text, and bytes of one group of pieces that is counted together.
 PIECE_CHARS = 32_768
-GROUP_CHARS = 262_144
+GROUP_BYTES = 262_144
+#: Words whose length is remembered at once, and the longest word to remember.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_CHARS = 64
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -53,30 +57,36 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def token_lengths(texts: list[str], tokenizer) -> list[int]:
-    """Tokens per text, encoding pieces in groups of about ``GROUP_CHARS`` characters."""
+def token_lengths(texts: list[str], tokenizer, known: dict[str, int]) -> list[int]:
+    """Tokens per text, counting pieces in groups of about ``GROUP_BYTES`` bytes.
+
+    ``known`` holds the lengths of words met before and is emptied when it is full.
+    """
     counts = [0] * len(texts)
-    group: list[str] = []
-    owners: list[int] = []
-    chars = 0
+    group: list[tuple[int, list[str]]] = []
+    size = 0
 
     def flush() -> None:
-        nonlocal chars
-        for owner, encoding in zip(owners, tokenizer.encode_batch_fast(group, add_special_tokens=False)):
-            counts[owner] += len(encoding)
+        nonlocal size
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = list({word for _, words in group for word in words if word not in known})
+        known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for owner, words in group:
+            counts[owner] += sum(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del known[word]
         group.clear()
-        owners.clear()
-        chars = 0
+        size = 0
 
     for i, text in enumerate(texts):
         for piece in pieces(text):
-            group.append(piece)
-            owners.append(i)
-            chars += len(piece)
-            if chars >= GROUP_CHARS:
+            group.append((i, piece.replace("\n", " ").split(" ")))
+            size += len(piece.encode("utf-8", "surrogatepass"))
+            if size >= GROUP_BYTES:
                 flush()
-    if group:
-        flush()
+    flush()
     return counts
 
 
@@ -99,9 +109,9 @@ def count_tokens(
 
     @F.pandas_udf("long")
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = load_tokenizer(definition.value)
+        tokenizer, known = load_tokenizer(definition.value), {}
         for texts in batches:
-            yield pd.Series(token_lengths(texts.tolist(), tokenizer), dtype="int64")
+            yield pd.Series(token_lengths(texts.tolist(), tokenizer, known), dtype="int64")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.withColumns(

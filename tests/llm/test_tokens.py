@@ -42,6 +42,16 @@ def test_empty_table_and_clashing_columns(spark):
     assert tokens.count_tokens(clash, TOKENIZER).first()["n_tokens"] == 2
 
 
+def test_full_memory_changes_nothing(monkeypatch):
+    tokenizer = tokens.load_tokenizer(open(TOKENIZER, encoding="utf-8").read())
+    texts = [f"word{i} ΑΣ\x1c other{i % 7}\ttab {'y' * i}" for i in range(300)] * 2
+    expected = [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+    assert tokens.token_lengths(texts, tokenizer, {}) == expected
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 100)
+    assert tokens.token_lengths(texts, tokenizer, {}) == expected
+
+
 @pytest.mark.parametrize("size", [5, 16, 1000])
 def test_pieces_lose_nothing(size):
     for text in TEXTS:
