@@ -1,8 +1,8 @@
 """Expanding-window backtests of regressors on the hourly feature table.
 
 A backtest fits one model per (model, feature set, fold) on that fold's
-training rows only and scores its test rows.  Fits are independent Spark
-jobs, so a bounded thread pool submits several at once, as MLlib's own
+training rows only and scores its test rows.  Models that can be fitted together
+are; other fits are independent Spark jobs, so a bounded thread pool submits several at once, as MLlib's own
 ``CrossValidator(parallelism=...)`` does; on a busy cluster set
 ``parallelism=1``.  Each fit writes its test predictions to its own folder of
 a partitioned Parquet table (``model=/feature_set=/fold=``), so a lost
@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenflow.modeling.folds import INDEX, FoldPlan, fold_split, time_index
+from ovenflow.modeling.boosting import TrainingSet
+from ovenflow.modeling.folds import INDEX, FoldPlan, fold_roles, fold_split, time_index
 from ovenflow.modeling.outliers import iqr_fences, outside
 from ovenflow.operators.features import HOUR_KEY, TARGET
 from ovenflow.session import run_path
@@ -52,7 +53,7 @@ def index_features(features: DataFrame, k: int = 5, order_col: str = HOUR_KEY) -
     return IndexedFeatures(indexed, FoldPlan(indexed.count(), k))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FitTask:
     model: object
     feature_set: str
@@ -79,9 +80,29 @@ def training_rows(
     return train, test
 
 
-def _run_fit(data: IndexedFeatures, task: FitTask, out: str, label: str, filter_outliers: bool) -> str:
-    train, test = training_rows(data, task.fold, label, filter_outliers)
-    fitted = task.model.fit(train, list(task.features), label)
+@dataclass(frozen=True)
+class FittedFolds:
+    """Models that have been fitted already, one per fold of a single feature set."""
+
+    name: str
+    models: Sequence[object]
+
+    def fit_together(self, rows: DataFrame, sets: Sequence[TrainingSet], label: str) -> Sequence[object]:
+        return self.models
+
+
+def training_sets(data: IndexedFeatures, tasks: Sequence[FitTask], label: str, filter_outliers: bool) -> list[TrainingSet]:
+    """The rows and features of each task, for models that are fitted together."""
+    fences = {}
+    if filter_outliers:
+        train = fold_roles(data.table, data.plan).where(F.col("role") == "train")
+        fences = {r["fold"]: (r["lower_fence"], r["upper_fence"]) for r in iqr_fences(train, label, ["fold"]).collect()}
+    return [TrainingSet(t.features, data.plan.test_start(t.fold), *fences.get(t.fold, ())) for t in tasks]
+
+
+def _run_fit(data: IndexedFeatures, task: FitTask, out: str, label: str, filter_outliers: bool, fitted: object | None) -> str:
+    train, test = training_rows(data, task.fold, label, filter_outliers and fitted is None)
+    fitted = fitted or task.model.fit(train, list(task.features), label)
     scored = fitted.transform(test)
     actual = F.col(label).cast("double")
     preds = scored.select(
@@ -114,8 +135,13 @@ def run_backtests(
         for fs, cols in feature_sets.items()
         for f in (folds or data.plan.folds())
     ]
+    fitted: dict[FitTask, object] = {}
+    for model in models:
+        if hasattr(model, "fit_together"):
+            own = [t for t in tasks if t.model is model]
+            fitted |= zip(own, model.fit_together(data.table, training_sets(data, own, label, filter_outliers), label))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        list(pool.map(lambda t: _run_fit(data, t, out, label, filter_outliers), tasks))
+        list(pool.map(lambda t: _run_fit(data, t, out, label, filter_outliers, fitted.get(t)), tasks))
     preds = spark.read.parquet(out)
     return preds.select(
         F.col("model").cast("string"),
@@ -149,8 +175,6 @@ def fold_errors(predictions: DataFrame, plan: FoldPlan, keys: Sequence[str] = ("
 
 def outlier_counts(data: IndexedFeatures, label: str = TARGET, approximate: bool = False) -> DataFrame:
     """Per fold: training size, removed rows and the fences of the training target."""
-    from ovenflow.modeling.folds import fold_roles
-
     train = fold_roles(data.table, data.plan).where(F.col("role") == "train")
     fences = iqr_fences(train, label, ["fold"], approximate=approximate)
     flagged = train.join(F.broadcast(fences), "fold").groupBy("fold").agg(

@@ -1,12 +1,7 @@
 """The three demand regressors, each fitted as a distributed Spark job.
 
-* ``BoostedTrees`` - MLlib gradient-boosted trees with squared error.  Spark's
-  trees fit the negative gradient of the squared loss, which is twice the
-  residual, so the step size is half the learning rate to give each tree
-  the same weight as a Newton step of a boosting library with unit hessians.
-  Row sampling, per-node feature sampling and a minimum of rows per leaf map
-  the subsample, column-sample and minimum-child-weight settings.  Spark has
-  no L1 penalty on leaf values, so that setting has no counterpart.
+* ``BoostedTrees`` - gradient-boosted trees with squared error, in ``boosting``; the
+  fits of a backtest are grown together.
 * ``ElasticNet`` - MLlib linear regression with the elastic-net penalty on
   unscaled features.  MLlib scales the label by its standard deviation ``s``
   before solving, so the penalty
@@ -38,12 +33,14 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ovenflow.modeling.boosting import BoostedTrees
+
 FEATURES_VECTOR = "features"
 
 
@@ -51,41 +48,6 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_VECTOR, handleInvalid="error")
 
 
-@dataclass
-class BoostedTrees:
-    """Gradient-boosted regression trees with squared error."""
-
-    max_depth: int = 3
-    learning_rate: float = 0.05
-    n_trees: int = 500
-    subsample: float = 0.8
-    colsample: float = 0.8
-    min_child_weight: int = 10
-    seed: int = 42
-    max_bins: int = 256
-    name: str = "boosted_trees"
-
-    def estimator(self, label: str) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol=FEATURES_VECTOR,
-            labelCol=label,
-            lossType="squared",
-            maxDepth=self.max_depth,
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(self.colsample),
-            minInstancesPerNode=self.min_child_weight,
-            maxBins=self.max_bins,
-            seed=self.seed,
-            checkpointInterval=10,
-            cacheNodeIds=False,
-        )
-
-    def fit(self, train: DataFrame, features: list[str], label: str) -> PipelineModel:
-        return Pipeline(stages=[_assembler(features), self.estimator(label)]).fit(train)
-
-
 @dataclass
 class ElasticNet:
     """Least squares with the elastic-net penalty on unscaled features."""

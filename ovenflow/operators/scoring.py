@@ -1,7 +1,7 @@
 """Prediction requests: validation, scoring with a saved model, and ONNX scoring.
 
 Scoring a table of requests replaces a one-request-per-call prediction
-service: the saved pipeline binds its features by column name, so the
+service: the saved model binds its features by column name, so the
 request columns may come in any order, and every partition is scored in one
 vectorised pass.
 """
@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ovenflow.functions.requests import REQUEST_FEATURES, body_error, numeric_field, parse_body
+from ovenflow.modeling.boosting import TreesModel
 
 VALIDATED_COLUMNS = ["request_id", *REQUEST_FEATURES, "is_valid", "error"]
 SCORED_COLUMNS = ["request_id", *REQUEST_FEATURES, "predicted_quantity"]
@@ -41,7 +41,7 @@ def validate_requests(requests: DataFrame, body: str = "body", key: str = "reque
     )
 
 
-def score_requests(model: PipelineModel, valid: DataFrame, key: str = "request_id") -> DataFrame:
+def score_requests(model: TreesModel, valid: DataFrame, key: str = "request_id") -> DataFrame:
     """Append ``predicted_quantity`` to valid request rows; predictions are not clipped."""
     scored = model.transform(valid.select(key, *REQUEST_FEATURES))
     return scored.select(key, *REQUEST_FEATURES, F.col("prediction").alias("predicted_quantity"))

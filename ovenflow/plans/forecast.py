@@ -12,15 +12,15 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenflow.modeling import backtest as bt
+from ovenflow.modeling.boosting import BoostedTrees, TrainingSet, TreesModel
 from ovenflow.modeling.folds import INDEX, fold_roles, leading_fraction
-from ovenflow.modeling.models import BoostedTrees, ElasticNet, RbfSvr
+from ovenflow.modeling.models import ElasticNet, RbfSvr
 from ovenflow.modeling.outliers import iqr_fences
 from ovenflow.operators.features import FEATURE_SETS, HOUR_KEY, TARGET
 from ovenflow.plans.features import feature_table
@@ -200,47 +200,48 @@ def last_fold_residuals(
     return preds.select(HOUR_KEY, "actual", "predicted", "residual").orderBy(HOUR_KEY)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, features: list[str], path: str) -> str:
-    """Save a fitted pipeline with its ordered feature names beside it."""
-    model.write().overwrite().save(os.path.join(path, MODEL_FILE))
-    names = json.dumps({"features": list(features), "target": TARGET})
+def save_model(spark: SparkSession, model: TreesModel, path: str) -> str:
+    """Save fitted trees, one row per tree, with the ordered feature names beside them."""
+    trees = [(i, *(x[i].tolist() for x in (model.columns, model.thresholds, model.leaves))) for i in range(model.n_trees)]
+    schema = "tree int, columns array<int>, thresholds array<double>, leaves array<double>"
+    spark.createDataFrame(trees, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, MODEL_FILE))
+    names = json.dumps({"features": model.features, "target": TARGET, "base": model.base})
     spark.createDataFrame([(names,)], "value string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, FEATURE_NAMES_FILE)
     )
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
-    """Load a saved pipeline and its ordered feature names."""
-    names = json.loads(spark.read.text(os.path.join(path, FEATURE_NAMES_FILE)).first()[0])["features"]
-    return PipelineModel.load(os.path.join(path, MODEL_FILE)), names
+def load_model(spark: SparkSession, path: str) -> tuple[TreesModel, list[str]]:
+    """Load saved trees and their ordered feature names."""
+    about = json.loads(spark.read.text(os.path.join(path, FEATURE_NAMES_FILE)).first()[0])
+    trees = spark.read.parquet(os.path.join(path, MODEL_FILE)).orderBy("tree").collect()
+    parts = [np.array([r[c] for r in trees]) for c in ("columns", "thresholds", "leaves")]
+    return TreesModel(about["features"], about["base"], *parts), about["features"]
 
 
 def fit_final_model(data: bt.IndexedFeatures, out_dir: str, model: BoostedTrees | None = None) -> str:
     """Fit boosted trees on calendar features over all feature rows and save the model."""
-    model = model or BoostedTrees()
-    features = FEATURE_SETS["no_lag"]
-    fitted = model.fit(data.table, features, TARGET)
-    return save_model(data.table.sparkSession, fitted, features, os.path.join(out_dir, "final_model"))
+    fitted = (model or BoostedTrees()).fit(data.table, FEATURE_SETS["no_lag"], TARGET)
+    return save_model(data.table.sparkSession, fitted, os.path.join(out_dir, "final_model"))
 
 
 def train_final_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: BoostedTrees | None = None
 ) -> DataFrame:
-    """Backtest boosted trees on calendar features, then refit on all rows and save the model.
+    """Backtest boosted trees on calendar features, and save the model fitted to all rows.
 
-    The refit on all rows does not depend on the fold fits, so it is submitted
-    at the same time and the two run as concurrent Spark jobs.
+    The fit to all rows is grown beside those of the folds.
     """
     out_dir = out_dir or run_path(spark, "train_final_model")
-    data = indexed_features(spark, data_dir, out_dir)
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        final = pool.submit(fit_final_model, data, out_dir, model)
-        preds = bt.run_backtests(data, [model or BoostedTrees()], CALENDAR_SET, out_dir)
-        errors = bt.fold_errors(preds, data.plan).select("fold", "train_rows", "test_rows", "mse", "mae", "rmse")
-        errors = write_parquet(errors.orderBy("fold"), os.path.join(out_dir, "fold_errors"))
-        final.result()
-    return errors.orderBy("fold")
+    data, model = indexed_features(spark, data_dir, out_dir), model or BoostedTrees()
+    features = tuple(FEATURE_SETS["no_lag"])
+    ends = [*map(data.plan.test_start, data.plan.folds()), data.n]
+    *folds, final = model.fit_together(data.table, [TrainingSet(features, end) for end in ends], TARGET)
+    save_model(spark, final, os.path.join(out_dir, "final_model"))
+    preds = bt.run_backtests(data, [bt.FittedFolds(model.name, folds)], CALENDAR_SET, out_dir)
+    errors = bt.fold_errors(preds, data.plan).select("fold", "train_rows", "test_rows", "mse", "mae", "rmse")
+    return write_parquet(errors, os.path.join(out_dir, "fold_errors")).orderBy("fold")
 
 
 __all__ = [

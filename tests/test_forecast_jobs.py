@@ -61,7 +61,7 @@ def test_final_model_and_last_residuals(spark, sf0001, n_hours, tmp_path):
     assert [r["fold"] for r in errors] == [1, 2, 3, 4, 5]
     check_folds(errors, n_hours)
     model, names = forecast.load_model(spark, str(tmp_path / "final_model"))
-    assert names == forecast.CALENDAR_SET["no_lag"] and model.stages[-1].getNumTrees == 2
+    assert names == forecast.CALENDAR_SET["no_lag"] and model.n_trees == 2
     last = forecast.last_fold_residuals(spark, sf0001, model=FEW_TREES).toPandas()
     assert len(last) == n_hours // 6 and last[HOUR_KEY].is_monotonic_increasing
     assert math.isclose((last["residual"] ** 2).mean(), errors[-1]["mse"], rel_tol=1e-9)
