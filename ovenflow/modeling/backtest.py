@@ -53,7 +53,7 @@ def index_features(features: DataFrame, k: int = 5, order_col: str = HOUR_KEY) -
     return IndexedFeatures(indexed, FoldPlan(indexed.count(), k))
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class FitTask:
     model: object
     feature_set: str
@@ -135,13 +135,18 @@ def run_backtests(
         for fs, cols in feature_sets.items()
         for f in (folds or data.plan.folds())
     ]
-    fitted: dict[FitTask, object] = {}
-    for model in models:
+
+    def fit_group(group: list[FitTask]) -> None:
+        fitted, model = [None] * len(group), group[0].model
         if hasattr(model, "fit_together"):
-            own = [t for t in tasks if t.model is model]
-            fitted |= zip(own, model.fit_together(data.table, training_sets(data, own, label, filter_outliers), label))
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        list(pool.map(lambda t: _run_fit(data, t, out, label, filter_outliers, fitted.get(t)), tasks))
+            fitted = model.fit_together(data.table, training_sets(data, group, label, filter_outliers), label)
+        for task, found in zip(group, fitted):
+            _run_fit(data, task, out, label, filter_outliers, found)
+
+    together = [[t for t in tasks if t.model is m] for m in models if hasattr(m, "fit_together")]
+    groups = together + [[t] for t in tasks if not hasattr(t.model, "fit_together")]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(groups)))) as pool:
+        list(pool.map(fit_group, groups))
     preds = spark.read.parquet(out)
     return preds.select(
         F.col("model").cast("string"),

@@ -13,10 +13,9 @@
   is one distributed job whatever the row count (up to 4096 features).
 * ``RbfSvr`` - support-vector regression with an RBF kernel, approximated by
   random Fourier features (Rahimi and Recht, 2007) so it scales linearly in
-  the rows.  The epsilon-insensitive primal is solved by iteratively
-  reweighted least squares: every iteration is one pass that sums the
-  weighted Gram matrix of the features over all partitions, followed by a
-  small dense solve.
+  the rows.  Newton's method minimises the epsilon-insensitive loss with its corners rounded,
+  ever less so.  A step is one pass that sums loss, slope and curvature over
+  all partitions, for all fits of a backtest at once, followed by small dense solves.
 
 Every fitted model has ``transform(df)``, which appends ``prediction`` and
 binds features by column name.
@@ -26,20 +25,20 @@ from __future__ import annotations
 
 import math
 import warnings
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ovenflow.modeling.boosting import BoostedTrees
+from ovenflow.modeling.boosting import BoostedTrees, TrainingSet
+from ovenflow.modeling.folds import INDEX
 
 FEATURES_VECTOR = "features"
 
@@ -92,21 +91,32 @@ class RbfSvrModel:
     intercept: float
     iterations: int = 0
 
-    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        feats, mean, scale = self.features, self.mean, self.scale
-        w_in, phase, coef, b0 = self.weights_in, self.phase, self.coef, self.intercept
-        norm = math.sqrt(2.0 / len(phase))
+    def components(self, rows: pd.DataFrame) -> np.ndarray:
+        """The random Fourier features that stand in for the kernel."""
+        x = (rows[self.features].to_numpy(dtype="float64") - self.mean) / self.scale
+        return math.sqrt(2.0 / len(self.phase)) * np.cos(x @ self.weights_in + self.phase)
 
+    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         def score(batches):
             for pdf in batches:
-                x = (pdf[feats].to_numpy(dtype="float64") - mean) / scale
-                z = norm * np.cos(x @ w_in + phase)
-                yield pdf.assign(**{output: z @ coef + b0})
+                yield pdf.assign(**{output: self.components(pdf) @ self.coef + self.intercept})
 
         schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])
         return df.mapInPandas(score, schema)
 
 
+@dataclass
+class _Descent:
+    """One fit on its way down: where it is, the loss there, and the step it tries next."""
+
+    at: np.ndarray
+    step: np.ndarray
+    loss: float = math.inf
+    slope: float = 0.0
+    rounding: int = 0
+    done: bool = False
+
+
 @dataclass
 class RbfSvr:
     """Epsilon-insensitive regression with an approximate RBF kernel.
@@ -114,85 +124,119 @@ class RbfSvr:
     Features are standardised with the training rows' mean and population
     standard deviation; the kernel coefficient defaults to one over the
     number of features.  ``n_components`` random Fourier features stand in
-    for the kernel.
+    for the kernel.  ``roundings`` are the widths over which the corners of the
+    loss are rounded, one after the other; the last one is part of the result.
     """
 
     c: float = 1.0
     epsilon: float = 0.1
     gamma: float | None = None
     n_components: int = 200
-    max_iter: int = 40
-    tol: float = 1e-6
+    max_iter: int = 300
+    tol: float = 1e-7
     seed: int = 42
     name: str = "rbf_svr"
-    min_residual: float = field(default=1e-6)
-
-    def fit(self, train: DataFrame, features: list[str], label: str) -> RbfSvrModel:
-        feats = list(features)
-        d, D = len(feats), self.n_components
-        stats = train.agg(
-            *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(feats)],
-            *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(feats)],
-            F.avg(F.col(label).cast("double")).alias("ym"),
-        ).first()
-        mean = np.array([stats[f"m{i}"] for i in range(d)], dtype="float64")
-        scale = np.array([stats[f"s{i}"] or 0.0 for i in range(d)], dtype="float64")
-        scale[scale == 0] = 1.0
-        gamma = self.gamma if self.gamma is not None else 1.0 / d
-        rng = np.random.default_rng(self.seed)
-        w_in = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(d, D))
-        phase = rng.uniform(0.0, 2.0 * math.pi, size=D)
-        norm = math.sqrt(2.0 / D)
-
-        data = train.select(*[F.col(c).cast("double").alias(c) for c in feats], F.col(label).cast("double").alias("_y"))
-        data = data.persist()
-        theta = np.zeros(D + 1)
-        theta[D] = stats["ym"] or 0.0
-        eps, c, floor = self.epsilon, self.c, self.min_residual
-        iterations = 0
+    roundings: tuple[float, ...] = (10.0, 1.0, 0.1)
+    task_rows: int = 2_000
+
+    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> RbfSvrModel:
+        """Fit to all rows of ``train``."""
+        rows = train if INDEX in train.columns else train.withColumn(INDEX, F.lit(0))
+        return self.fit_together(rows, [TrainingSet(tuple(features), 2**62)], label)[0]
+
+    def fit_together(self, rows: DataFrame, sets: Sequence[TrainingSet], label: str) -> list[RbfSvrModel]:
+        """Fit one model per training set, all in the same passes over the rows."""
+        features = list(dict.fromkeys(c for s in sets for c in s.features))
+        rows = rows.select(INDEX, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y"))
+        rows = rows.repartition(max(1, math.ceil(rows.count() / self.task_rows))).persist()
         try:
-            for iterations in range(1, self.max_iter + 1):
-                coef, b0 = theta[:D], theta[D]
-
-                def partial(batches, coef=coef, b0=b0):
-                    gram = np.zeros((D + 1, D + 1))
-                    rhs = np.zeros(D + 1)
-                    for pdf in batches:
-                        x = (pdf[feats].to_numpy(dtype="float64") - mean) / scale
-                        z = np.empty((len(pdf), D + 1))
-                        z[:, :D] = norm * np.cos(x @ w_in + phase)
-                        z[:, D] = 1.0
-                        y = pdf["_y"].to_numpy(dtype="float64")
-                        e = y - z @ np.concatenate([coef, [b0]])
-                        u = np.abs(e) - eps
-                        a = np.where(u > 0, c / np.maximum(u, floor), 0.0)
-                        target = y - eps * np.sign(e)
-                        za = z * a[:, None]
-                        gram += z.T @ za
-                        rhs += za.T @ target
-                    yield pd.DataFrame({"g": [np.concatenate([gram.ravel(), rhs]).tolist()]})
-
-                sums = (
-                    data.mapInPandas(partial, "g array<double>")
-                    .select(array_to_vector("g").alias("g"))
-                    .agg(Summarizer.sum(F.col("g")).alias("s"))
-                    .first()["s"]
-                    .toArray()
-                )
-                gram = sums[: (D + 1) ** 2].reshape(D + 1, D + 1)
-                rhs = sums[(D + 1) ** 2 :]
-                ridge = np.eye(D + 1)
-                ridge[D, D] = 0.0
-                new = np.linalg.solve(gram + ridge + 1e-12 * np.eye(D + 1), rhs) if gram.any() else theta
-                change = np.linalg.norm(new - theta) / max(np.linalg.norm(theta), 1.0)
-                theta = new
-                if change < self.tol:
-                    break
-            else:
-                warnings.warn(f"{self.name} stopped after {self.max_iter} iterations without converging", stacklevel=2)
+            models = [self._start(s, *sums) for s, sums in zip(sets, self._moments(rows, sets))]
+            self._descend(rows, sets, models)
         finally:
-            data.unpersist()
-        return RbfSvrModel(feats, mean, scale, w_in, phase, theta[:D].copy(), float(theta[D]), iterations)
+            rows.unpersist()
+        return models
+
+    def _moments(self, rows: DataFrame, sets: Sequence[TrainingSet]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        """Mean and spread of each training set's features, and its mean label."""
+
+        def parts(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+            for s in sets:
+                own = _inside(batch, s)
+                x = own[list(s.features)].to_numpy()
+                yield np.concatenate([[len(own), own["_y"].sum()], x.sum(axis=0), (x**2).sum(axis=0)])
+
+        out = []
+        for found in _summed(rows, parts, [2 + 2 * len(s.features) for s in sets]):
+            n, (mean, square) = max(found[0], 1), found[2:].reshape(2, -1) / max(found[0], 1)
+            scale = np.sqrt(np.maximum(square - mean**2, 0))
+            out.append((mean, np.where(scale > 1e-9 * (1 + np.abs(mean)), scale, 1.0), found[1] / n))
+        return out
+
+    def _start(self, chosen: TrainingSet, mean: np.ndarray, scale: np.ndarray, label: float) -> RbfSvrModel:
+        """A model that predicts the mean, with its random features drawn."""
+        d, rng = len(mean), np.random.default_rng(self.seed)
+        gamma = self.gamma if self.gamma is not None else 1.0 / d
+        weights = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(d, self.n_components))
+        phase = rng.uniform(0.0, 2.0 * math.pi, size=self.n_components)
+        return RbfSvrModel(list(chosen.features), mean, scale, weights, phase, np.zeros(self.n_components), label)
+
+    def _descend(self, rows: DataFrame, sets: Sequence[TrainingSet], models: list[RbfSvrModel]) -> None:
+        size, c, epsilon = self.n_components + 1, self.c, self.epsilon
+        paths = [_Descent(np.append(m.coef, m.intercept), np.zeros(size)) for m in models]
+        held = np.append(np.ones(size - 1), 0.0)  # the intercept isn't held back
+        for turn in range(1, self.max_iter + 1):
+            going = [i for i, p in enumerate(paths) if not p.done]
+            tried = {i: (paths[i].at + paths[i].step, self.roundings[paths[i].rounding]) for i in going}
+
+            def parts(batch: pd.DataFrame, tried=tried) -> Iterator[np.ndarray]:
+                for i, (theta, width) in tried.items():
+                    own = _inside(batch, sets[i])
+                    z = np.column_stack([models[i].components(own), np.ones(len(own))])
+                    error = z @ theta - own["_y"].to_numpy()
+                    beyond = np.abs(error) - epsilon
+                    bent, out = (beyond > 0) & (beyond < width), beyond >= width
+                    loss = c * np.where(out, beyond - width / 2, np.where(bent, beyond**2 / (2 * width), 0))
+                    slope = c * np.sign(error) * np.where(out, 1.0, np.where(bent, beyond / width, 0))
+                    yield np.concatenate([[loss.sum()], z.T @ slope, (z[bent].T @ z[bent]).ravel() * c / width])
+
+            for i, found in zip(going, _summed(rows, parts, [1 + size + size**2] * len(going))):
+                path, theta = paths[i], tried[i][0]
+                loss = found[0] + (held * theta**2).sum() / 2
+                if loss > path.loss + 1e-4 * path.slope and np.abs(path.step).max() > 1e-12:
+                    path.step, path.slope = path.step / 2, path.slope / 2
+                    continue
+                slope = found[1 : 1 + size] + held * theta
+                curve = found[1 + size :].reshape(size, size) + np.diag(held + 1e-6)
+                path.at, path.loss, path.step = theta, loss, -np.linalg.solve(curve, slope)
+                path.slope = float(slope @ path.step)
+                models[i].iterations = turn
+                if -path.slope < self.tol * (1 + loss):
+                    path.rounding, path.loss = path.rounding + 1, math.inf
+                    path.step = np.zeros(size)
+                    path.done = path.rounding == len(self.roundings)
+            if all(p.done for p in paths):
+                break
+        else:
+            warnings.warn(f"{self.name} stopped after {self.max_iter} passes without converging", stacklevel=3)
+        for model, path in zip(models, paths):
+            model.coef, model.intercept = path.at[:-1], float(path.at[-1])
+
+
+def _inside(batch: pd.DataFrame, chosen: TrainingSet) -> pd.DataFrame:
+    return batch[(batch[INDEX] < chosen.rows_before) & batch["_y"].between(chosen.lower, chosen.upper)]
+
+
+def _summed(rows: DataFrame, parts: Callable[[pd.DataFrame], Iterator[np.ndarray]], sizes: list[int]) -> list[np.ndarray]:
+    """Sum the arrays that ``parts`` gives for each batch over all rows, in one pass."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(sum(sizes))
+        for batch in batches:
+            total += np.concatenate(list(parts(batch)))
+        yield pd.DataFrame({"part": [total.tobytes()]})
+
+    found = rows.mapInPandas(partial, "part binary").rdd.map(lambda r: np.frombuffer(r["part"]))
+    return np.split(found.treeReduce(lambda a, b: a + b), np.cumsum(sizes)[:-1])
 
 
 MODELS = {

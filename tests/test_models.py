@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -75,3 +76,22 @@ def test_rbf_svr_beats_the_mean_on_a_nonlinear_signal(spark):
     assert mse < 0.2 * baseline
     again = RbfSvr(n_components=100).fit(train, ["a", "b"], "y").transform(test).toPandas()
     assert np.allclose(pred["prediction"].to_numpy(), again["prediction"].to_numpy())
+
+
+def test_rbf_svr_reaches_the_minimum_of_its_loss(spark):
+    rng = np.random.default_rng(1)
+    x = rng.uniform(-2, 2, (400, 1))
+    y = 3 * np.sin(2 * x[:, 0]) + rng.standard_t(2, 400)
+    rows = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "y": y}))
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        model = RbfSvr(n_components=30, task_rows=100).fit(rows, ["a"], "y")
+    z = model.components(pd.DataFrame({"a": x[:, 0]}))
+
+    def loss(coef, intercept):
+        return (coef**2).sum() / 2 + np.maximum(np.abs(z @ coef + intercept - y) - 0.1, 0).sum()
+
+    least = loss(model.coef, model.intercept)
+    for _ in range(300):  # no way leads down by more than the rounded corners allow
+        step = rng.normal(0, 1, 31) * 10.0 ** rng.uniform(-4, 0)
+        assert loss(model.coef + step[:30], model.intercept + step[30]) > least - 0.05 * 400 * 0.02
