@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Day first, 1-2 digit day and month, 4-digit year, one separator used twice.
 DAY_FIRST_DATE = r"^\d{1,2}([/-])\d{1,2}\1\d{4}$"
+# Year first, as databases print dates.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # Time of day with 1-2 digit hour 0-23 and minute and second 0-59.
 TIME_OF_DAY = r"^([01]?\d|2[0-3]):[0-5]\d:[0-5]\d$"
 # A full date-time whose time part (hour 00-23) is used.

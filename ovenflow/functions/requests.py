@@ -5,8 +5,9 @@ and ``month``, each a JSON number or a string holding a decimal number
 (white space around it allowed).  Other fields, key order and layout do not
 matter, and there are no range checks.  The JSON is parsed once per row by
 ``from_json`` with every field read as text, so numbers and numeric strings
-are treated alike and the check stays in the JVM.  It is parsed as the only
-element of an array, because the parser ignores whatever follows a lone object.
+are treated alike and the check stays in the JVM.  The parser ignores whatever follows
+a lone object, so the body is parsed as the only element of an array and again as the
+only field of an object: no text after it can close both.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ def parse_body(body: Column, fields: list[str] = REQUEST_FEATURES) -> Column:
     }
     wrapped = F.concat(F.lit("["), body, F.lit("]"))
     parsed = F.from_json(wrapped, f"array<struct<{schema}>>", options)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    held = F.from_json(F.concat(F.lit('{"held":'), body, F.lit("}")), "held struct<hour: string>", options)
+    return F.when((F.size(parsed) == 1) & held["held"].isNotNull(), F.get(parsed, F.lit(0)))
 
 
 def numeric_field(parsed: Column, name: str) -> Column:

@@ -111,7 +111,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float] = QUAR
 
 
 def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """One row per column: type, count, mean, sample stddev, min, quartiles, max.
+    """One row per column: type, count of values (NaN included), mean, sample stddev, min, quartiles, max.
 
     Numeric columns fill the numeric statistics; text columns only the
     code-point minimum and maximum.  ``accuracy`` bounds the rank error of
@@ -121,7 +121,7 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 100
     for i, field in enumerate(df.schema.fields):
         v = _values(df, field.name)
         numeric = isinstance(field.dataType, T.NumericType)
-        aggs.append(F.count(v).alias(f"c{i}_count"))
+        aggs.append(F.count(F.col(field.name)).alias(f"c{i}_count"))
         if numeric:
             d = v.cast("double")
             aggs += [

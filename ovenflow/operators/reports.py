@@ -109,13 +109,24 @@ def monthly_revenue_by_year(sales: DataFrame) -> DataFrame:
 def price_mismatches(lines: DataFrame, tolerance: str = "0.01") -> DataFrame:
     """Raw order lines whose total price is more than ``tolerance`` off quantity times unit price.
 
-    The amounts count as the decimal numbers they print as.  Lines on which one
-    of them is null, not finite or beyond 12 digits before the point aren't checked.
+    The amounts count as the decimal numbers they print as.  Where these have more than
+    ten digits before or nine after the point, the difference is computed in floating point.
+    Lines on which one of them is null or not finite aren't checked.
     """
-    exact = [F.col(c).cast("string").try_cast("decimal(18,6)") for c in ("total_price", "quantity", "unit_price")]
+    columns = [F.col(c) for c in ("total_price", "quantity", "unit_price")]
+    exact = [c.cast("string").try_cast("decimal(19,9)") for c in columns]
+    fits = [d.cast("double") == c for d, c in zip(exact, columns)]
+    finite = [~F.isnan(c) & (F.abs(c) < float("inf")) for c in columns]
     difference = exact[0] - exact[1] * exact[2]
-    return lines.where(F.abs(difference) > F.lit(tolerance).cast("decimal(18,6)")).select(
-        "pizza_id", "order_id", "quantity", "unit_price", "total_price", difference.cast("double").alias("difference")
+    floating = columns[0] - columns[1] * columns[2]
+    off = F.when(fits[0] & fits[1] & fits[2], F.abs(difference) > F.lit(tolerance).cast("decimal(19,9)")).otherwise(F.abs(floating) > float(tolerance))
+    return lines.where(finite[0] & finite[1] & finite[2] & off).select(
+        "pizza_id",
+        "order_id",
+        "quantity",
+        "unit_price",
+        "total_price",
+        F.when(fits[0] & fits[1] & fits[2], difference.cast("double")).otherwise(floating).alias("difference"),
     )
 
 
@@ -251,3 +262,37 @@ def basket_sizes(lines: DataFrame, order_key: str = "order_id", line_key: str =
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").cast("bigint").alias("quantity"))
         .orderBy("lines")
     )
+
+
+def pair_affinity(lines: DataFrame, order: str = "order_id", product: str = "pizza_name_id") -> DataFrame:
+    """How often two products share an order, against how often chance would bring them together.
+
+    Orders with the same products are counted before their pairs are formed, so a usual
+    combination is paired once, however many orders have it.  An order can't
+    have more pairs than its different products allow; copies of lines change nothing.
+    """
+    baskets = (
+        lines.where(F.col(product).isNotNull())
+        .select(order, product)
+        .distinct()
+        .groupBy(order)
+        .agg(F.sort_array(F.collect_list(product)).alias("products"))
+        .groupBy("products")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    placed = baskets.select("products", "orders", F.posexplode("products").alias("at", "product_a"))
+    alone = placed.groupBy("product_a").agg(F.sum("orders").alias("with_a"))
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = placed.select("product_a", F.explode(later).alias("product_b"), "orders").groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders"))
+    total = baskets.agg(F.sum("orders").alias("n")).scalar()
+    with_b = alone.toDF("product_b", "with_b")
+    counted = pairs.join(alone, "product_a").join(with_b, "product_b").withColumn("n", total)
+    return counted.select(
+        "product_a",
+        "product_b",
+        "orders",
+        (F.col("orders") / F.col("n")).alias("support"),
+        (F.col("orders") / F.col("with_a")).alias("confidence_a_b"),
+        (F.col("orders") / F.col("with_b")).alias("confidence_b_a"),
+        (F.col("orders") * F.col("n").cast("double") / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"),
+    )

@@ -192,7 +192,7 @@ SELECT column_name, CAST(missing AS BIGINT) AS missing FROM (
 def _numeric_profile(name: str, dtype: str) -> str:
     v = f"CASE WHEN NOT isnan(CAST({name} AS DOUBLE)) THEN CAST({name} AS DOUBLE) END"
     return f"""
-SELECT '{name}' AS column_name, '{dtype}' AS data_type, CAST(count({v}) AS BIGINT) AS count,
+SELECT '{name}' AS column_name, '{dtype}' AS data_type, CAST(count({name}) AS BIGINT) AS count,
        avg({v}) AS mean, stddev_samp({v}) AS stddev, min({v}) AS min_number,
        quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, quantile_cont({v}, 0.75) AS p75,
        max({v}) AS max_number, CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text
@@ -393,3 +393,13 @@ ORDER_BASKET_SIZES = SALES + """
 SELECT lines, CAST(count(*) AS BIGINT) AS orders, CAST(sum(units) AS BIGINT) AS quantity
 FROM per_order GROUP BY lines ORDER BY lines
 """
+
+PRODUCT_PAIR_AFFINITY = """
+WITH p AS (SELECT DISTINCT order_id, pizza_name_id AS p FROM order_lines WHERE pizza_name_id IS NOT NULL),
+one AS (SELECT p, count(*) AS c FROM p GROUP BY p), n AS (SELECT count(DISTINCT order_id) AS n FROM p),
+two AS (SELECT a.p AS a, b.p AS b, count(*) AS c FROM p a JOIN p b ON a.order_id = b.order_id AND a.p < b.p GROUP BY a.p, b.p)
+SELECT a AS product_a, b AS product_b, two.c AS orders, two.c / n AS support, two.c / x.c AS confidence_a_b,
+       two.c / y.c AS confidence_b_a, (two.c / n) / ((x.c / n) * (y.c / n)) AS lift
+FROM two JOIN one x ON x.p = a JOIN one y ON y.p = b, n
+"""
+

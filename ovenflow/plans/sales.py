@@ -42,6 +42,17 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_parquet(unique, os.path.join(out_dir, "order_lines"))
 
 
+def repair_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the order lines mended, one row per line id, and return that table."""
+    out_dir = out_dir or run_path(spark, "repair_order_lines")
+    return write_parquet(cleaning.repair_order_lines(read_order_lines(spark, data_dir)), os.path.join(out_dir, "order_lines"))
+
+
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, with support, confidence and lift."""
+    return reports.pair_affinity(read_order_lines(spark, data_dir))
+
+
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_totals(sales(spark, data_dir))
 

@@ -9,12 +9,18 @@ pushdown; the CSV reader is the till-export layout of ``ORDER_LINES``.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ovenflow.modeling.util import broadcast_if_small
+from ovenflow.session import run_path
+from ovenflow.sources.sinks import write_parquet
+
+#: Stands for an empty CSV field while a file is read, so that it differs from empty text.
+NO_TEXT = "\x01"
+
 ORDER_LINES = T.StructType(
     [
         T.StructField("pizza_id", T.LongType()),
@@ -81,18 +87,37 @@ def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predict_requests")
 
 
-def read_order_lines_csv(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read headed order-line CSV files and type them with the declared ``ORDER_LINES`` schema.
+def csv_headers(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file`` and ``columns``: the names in the first line of every CSV file below the paths.
 
-    Every field is read as text under the header's names, then each declared
-    column is selected by name and cast.  Spark takes the names from the first
-    header below a path, so the files of one path share a column order; each
-    path may have its own.  Malformed numbers become null instead of failing
-    the job; the cleaning step reports them.
+    Line by line the files can be split, and each split sends at most one line per file.
     """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
+    text = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file"), "value", place)
+    lines = text.groupBy("file").agg(F.min_by("value", "place").alias("line"))
+    names = F.split(F.regexp_replace("line", r"^\ufeff|\r$", ""), ",")
+    return lines.select("file", F.transform(names, lambda n: F.regexp_replace(n, r'^\s*"?|"?\s*$', "")).alias("columns"))
 
-    def typed(path: str) -> DataFrame:
-        text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields])
 
-    return reduce(DataFrame.union, map(typed, paths))
+def read_order_lines_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read headed order-line CSV files and type them with the declared ``ORDER_LINES`` schema.
+
+    Fields go to columns by the names in their own file's header, so files may
+    have different column orders and further columns; a missing column is null.  Quoted
+    fields may hold commas, doubled quotes and line breaks, and keep them; an empty field is
+    null, a quoted empty one is empty text.  Since a line break may be part of a field, a
+    file is read by one task; the files are dealt out.  Malformed numbers become null
+    instead of failing the job; the cleaning step reports them.
+    """
+    headers = write_parquet(csv_headers(spark, *paths), run_path(spark, "csv-headers"))
+    width = headers.agg(F.max(F.size("columns"))).first()[0] or 1
+    fields = [f"_f{i}" for i in range(width)]
+    text = (
+        spark.read.schema(", ".join(f"{f} string" for f in fields))
+        .options(header=True, multiLine=True, escape='"', nullValue=NO_TEXT, emptyValue="")
+        .csv(list(paths))
+        .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    )
+    named = text.join(broadcast_if_small(headers, 100_000), "file")
+    field = lambda name: F.get("fields", (F.array_position("columns", name) - 1).cast("int"))
+    return named.select(*[field(f.name).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields])

@@ -68,7 +68,7 @@ def test_score_with_saved_model_binds_by_name(spark, sf0001, tmp_path):
 
 def test_text_after_the_object_is_invalid(spark):
     body = '{"hour": 1, "day_of_week": 2, "month": 3}'
-    bodies = [body, f" {body}\n", f"{body} junk", f"{body}}}", f"{body} {body}", f"{body}, {body}"]
+    bodies = [body, f" {body}\n", f"{body} junk", f"{body}}}", f"{body} {body}", f"{body}, {body}", f"{body}]", f"{body}] junk", f"{body}]}}", f"{body}}}]"]
     df = spark.createDataFrame(list(enumerate(bodies)), "request_id int, body string")
     valid = {r["request_id"]: r["is_valid"] for r in validate_requests(df).collect()}
-    assert valid == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
+    assert valid == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False, 6: False, 7: False, 8: False, 9: False}
