@@ -296,3 +296,33 @@ def pair_affinity(lines: DataFrame, order: str = "order_id", product: str = "piz
         (F.col("orders") / F.col("with_b")).alias("confidence_b_a"),
         (F.col("orders") * F.col("n").cast("double") / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"),
     )
+
+
+def demand_trends(sales: DataFrame, product: str = "pizza_name_id") -> DataFrame:
+    """Daily units of every product, split into trend, weekly pattern and rest.
+
+    The trend is the mean of the seven days around a day.  The weekly pattern is how far the product's
+    weekdays lie from it on average, and adds up to 0 over a week.  Days
+    without a sale count as 0.  A product's rows are as many as the calendar has days.
+    """
+    dated = sales.where(F.col("order_day").isNotNull())
+    first, last = (dated.agg(f("order_day").alias("d")).scalar() for f in (F.min, F.max))
+    sold = dated.where(F.col(product).isNotNull()).groupBy(product, "order_day").agg(_units().alias("sold"))
+    days = sold.select(product).distinct().withColumns({"first": first, "last": last})
+    calendar = days.select(product, "first", "last", F.explode(F.sequence("first", "last")).alias("order_day"))
+    each = calendar.join(sold, [product, "order_day"], "left").withColumn("quantity", F.coalesce("sold", F.lit(0)).cast("bigint"))
+    whole = Window.partitionBy(product)
+    inside = (F.date_diff("order_day", "first") >= 3) & (F.date_diff("last", "order_day") >= 3)
+    trend = F.when(inside, F.avg("quantity").over(whole.orderBy("order_day").rowsBetween(-3, 3)))
+    off = F.avg(F.col("quantity") - F.col("trend")).over(Window.partitionBy(product, F.dayofweek("order_day")))
+    one_week = F.avg(F.when(F.date_diff("order_day", "first") < 7, F.col("off"))).over(whole)
+    split = each.withColumn("trend", trend).withColumn("off", off).withColumn("level", one_week)
+    weekly = F.when(F.date_diff("last", "first") >= 12, F.col("off") - F.col("level"))
+    return split.withColumn("weekly", weekly).select(
+        product,
+        "order_day",
+        "quantity",
+        F.round("trend", 6).alias("trend"),
+        F.round("weekly", 6).alias("weekly"),
+        F.round(F.col("quantity") - F.col("trend") - F.col("weekly"), 6).alias("rest"),
+    )

@@ -403,3 +403,17 @@ SELECT a AS product_a, b AS product_b, two.c AS orders, two.c / n AS support, tw
 FROM two JOIN one x ON x.p = a JOIN one y ON y.p = b, n
 """
 
+PRODUCT_DEMAND_TRENDS = SALES + """
+, d AS (SELECT min(order_day) AS a, max(order_day) AS b FROM sales WHERE order_day IS NOT NULL)
+, p AS (SELECT DISTINCT pizza_name_id AS p FROM sales WHERE order_day IS NOT NULL AND pizza_name_id IS NOT NULL)
+, q AS (SELECT pizza_name_id AS p, order_day, sum(quantity) AS q FROM sales GROUP BY ALL)
+, days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+, g AS (SELECT p.p, day, coalesce(q.q, 0) AS q FROM p CROSS JOIN days LEFT JOIN q ON q.p = p.p AND q.order_day = day)
+, t AS (SELECT x.p, x.day, CAST(any_value(x.q) AS BIGINT) AS q, CASE WHEN count(*) = 7 THEN sum(y.q) / 7 END AS trend
+        FROM g x JOIN g y ON x.p = y.p AND y.day BETWEEN x.day - 3 AND x.day + 3 GROUP BY x.p, x.day)
+, w AS (SELECT p, dayofweek(day) AS w, avg(q - trend) AS m FROM t GROUP BY ALL)
+, l AS (SELECT p, avg(m) AS level FROM w GROUP BY p)
+SELECT t.p AS pizza_name_id, day AS order_day, q AS quantity, round(trend, 6) AS trend, round(m - level, 6) AS weekly,
+       round(q - trend - (m - level), 6) AS rest
+FROM t JOIN w ON w.p = t.p AND w.w = dayofweek(day) JOIN l ON l.p = t.p
+"""

@@ -53,6 +53,11 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pair_affinity(read_order_lines(spark, data_dir))
 
 
+def product_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units of every product with trend, weekly pattern and rest."""
+    return reports.demand_trends(sales(spark, data_dir))
+
+
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_totals(sales(spark, data_dir))
 

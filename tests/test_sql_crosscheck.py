@@ -23,6 +23,7 @@ CASES = {
     "monthly_revenue_by_year": (sales.monthly_revenue_by_year, sql.MONTHLY_REVENUE_BY_YEAR, True),
     "price_consistency_check": (sales.price_consistency_check, sql.PRICE_CONSISTENCY_CHECK, False),
     "product_pair_affinity": (sales.product_pair_affinity, sql.PRODUCT_PAIR_AFFINITY, False),
+    "product_demand_trends": (sales.product_demand_trends, sql.PRODUCT_DEMAND_TRENDS, False),
     "daily_demand": (sales.daily_demand, sql.DAILY_DEMAND, True),
     "monthly_demand": (sales.monthly_demand, sql.MONTHLY_DEMAND, True),
     "hour_size_demand": (sales.hour_size_demand, sql.HOUR_SIZE_DEMAND, True),
