@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ovenflow.operators import cleaning, features, scoring
 from ovenflow.sources import csv_exports
 from ovenflow.sources.tables import CSV_LINES, ORDER_LINES, PREDICT_REQUESTS
-from ovenflow.streaming.sinks import read_batches, read_latest, write_batch
+from ovenflow.streaming.sinks import read_batches, read_latest, write_batch, write_latest
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -66,7 +66,7 @@ def hourly_rollup_stream(
     table = os.path.join(out_dir, "hourly")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table)
+        write_latest(batch, batch_id, table, features.HOUR_KEY)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, os.path.join(out_dir, "checkpoint"), trigger, f"hourly_rollup_{os.path.basename(out_dir)}")
@@ -101,6 +101,7 @@ def export_ingest_stream(
     Headers go to a table of their own, one short row per file, so data lines
     that land in a later micro-batch than their header are still mapped by
     name.  A replayed batch writes its headers anew before it reads the table.
+    Only headers between the batch's first and last file name are read.
     """
     lines = read_stream(spark, source_dir, CSV_LINES, max_files_per_trigger)
     headers_dir = os.path.join(out_dir, "headers")
@@ -108,8 +109,10 @@ def export_ingest_stream(
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(csv_exports.header_lines(batch), batch_id, headers_dir)
-        headers = read_latest(batch.sparkSession, headers_dir, "file_name", _HEADERS)
+        write_latest(csv_exports.header_lines(batch), batch_id, headers_dir, "file_name")
+        first, last = batch.agg(F.min("file_name"), F.max("file_name")).first()
+        headers = read_latest(batch.sparkSession, headers_dir, "file_name", _HEADERS, last=batch_id)
+        headers = headers.where(F.col("file_name").between(F.lit(first), F.lit(last)))
         tokens = csv_exports.parse_export_lines(batch, headers).persist()
         try:
             write_batch(csv_exports.typed_lines(tokens.where(F.col("reason").isNull())), batch_id, parsed_dir)
