@@ -49,13 +49,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add how often to read each document: ``rate`` on average, ``copies`` in the first pass.
+    """Read each document as often as the target shares of words ask for.
 
-    Every document stays: the domains are estimates, so a low rate holds a document back
-    without deleting it.
+    A document with two copies has two rows, numbered by ``copy``; one without copies, mostly
+    toxic text, has none.  ``n_words``, ``probabilities``, ``rate`` and ``copies`` tell why.
     """
     labels = queries.label_domains(queries.read(spark, sf_dir, "labels"))
-    return mixing.mix_sources(docs, labels, queries.MIX)
+    found = mixing.mix_sources(docs, labels, queries.MIX).where("copies > 0")
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
 
 
 STAGES = [

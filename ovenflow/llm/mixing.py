@@ -43,17 +43,15 @@ def learn_domains(
     id_col: str = "doc_id",
     text_col: str = "text",
     labelled_rows: int = 10_000,
-    max_tokens: int = 2_000,
     min_documents: int = 3,
 ) -> PipelineModel | None:
     """Multinomial logistic regression on which tokens a text has, from about ``labelled_rows`` labelled documents at most.
 
     ``labels`` has the id and a string column ``domain``; a document with
-    several labels counts for the first by name.  Of the tokens in at least ``min_documents``
-    sampled documents, the ``max_tokens`` that are spread least evenly over the domains count.
-    The L1 penalty keeps few of them, so a long text isn't judged by the sum of many weak
-    hints.  Where no token tells two domains apart there is nothing to learn, and the
-    result is None.
+    several labels counts for the first by name.  All tokens in at least ``min_documents``
+    sampled documents are features.  The L1 penalty keeps few of them, so a long text isn't
+    judged by the sum of many weak hints.  Where no token is that frequent there is nothing
+    to learn, and the result is None.
     """
     known = labels.where(F.col("domain").isin(domains) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("domain").alias("_domain"))
     share = labelled_rows / max(known.count(), labelled_rows)
@@ -66,19 +64,8 @@ def learn_domains(
         .where(F.size("_tokens") > 0),
         run_path(docs.sparkSession, "labelled-documents"),
     ).coalesce(8)  # small, and read once per step of the fit
-    sizes = {r["_domain"]: r["count"] for r in sample.groupBy("_domain").count().collect()}
-    expected = {d: F.col("n") * (size / sum(sizes.values())) for d, size in sizes.items()}
-    telling = (
-        sample.select("_domain", F.explode("_tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("n"), *[F.count_if(F.col("_domain") == d).alias(f"n{d:.0f}") for d in sizes])
-        .where(F.col("n") >= min_documents)
-        .withColumn("uneven", sum(((F.col(f"n{d:.0f}") - e) ** 2 / e for d, e in expected.items()), F.lit(0.0)))
-        .where("uneven > 1e-6")
-        .orderBy(F.desc("uneven"), "token")
-        .limit(max_tokens)
-    )
-    vocabulary = [r["token"] for r in telling.select("token").collect()]
+    frequent = sample.select(F.explode("_tokens").alias("token")).groupBy("token").count().where(F.col("count") >= min_documents)
+    vocabulary = [r["token"] for r in frequent.select("token").orderBy("token").collect()]
     if not vocabulary:
         return None
     present = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_features")
@@ -89,15 +76,15 @@ def learn_domains(
         rawPredictionCol="_raw",
         predictionCol="_prediction",
         family="multinomial",
-        regParam=0.003,
+        regParam=0.001,
         elasticNetParam=1.0,
-        maxIter=60,
+        maxIter=100,
     )
     return Pipeline(stages=[present, regression]).fit(sample)
 
 
 def judge_domains(docs: DataFrame, model: PipelineModel | None, n_domains: int, text_col: str = "text") -> DataFrame:
-    """Add ``n_words`` and ``probabilities``: the posterior of each domain in hundredths, together 1.
+    """Add ``n_words`` and ``probabilities``, the posterior of each domain.
 
     Without a model all domains are equally likely.
     """
@@ -109,9 +96,8 @@ def judge_domains(docs: DataFrame, model: PipelineModel | None, n_domains: int,
     else:
         found = model.transform(read).withColumn("_posterior", vector_to_array("_probability"))
     # Domains that no label names come after those that the model knows.
-    later = [F.round(F.coalesce(F.get("_posterior", F.lit(i)), F.lit(0.0)), 2) for i in range(1, n_domains)]
-    first = F.greatest(F.lit(0.0), F.round(1 - sum(later), 2))
-    return found.withColumn("probabilities", F.array(first, *later)).select(
+    each = [F.coalesce(F.get("_posterior", F.lit(i)), F.lit(0.0)) for i in range(n_domains)]
+    return found.withColumn("probabilities", F.array(*each)).select(
         *[c for c in docs.columns if c.lower() not in ("n_words", "probabilities")], "n_words", "probabilities"
     )
 
@@ -128,27 +114,23 @@ def rate_after(steps: list[list[float]], probabilities: F.Column) -> F.Column:
     )
 
 
-def fit_rates(judged: DataFrame, targets: Mapping[str, float], tolerance: float = 1e-4, max_steps: int = 30) -> list[list[float]]:
+def fit_rates(judged: DataFrame, targets: Mapping[str, float], tolerance: float = 1e-5, max_steps: int = 30) -> list[list[float]]:
     """Gradient steps that bring the expected word shares of the domains to ``targets``.
 
-    ``judged`` has ``probabilities`` and ``n_words``.  The gradient of the squared
-    misses is scaled by the domains' overlap among the documents that are still
-    read, so a few steps do; negative rates are set to 0 after each.  Documents
-    of equal probabilities have equal rates, so the sums run over one row per
-    combination of hundredths.  Domains without any words can't be reached.
-    Ends within ``tolerance``, where a step no longer brings the targets closer, or
-    after ``max_steps``.
+    ``judged`` has ``probabilities`` and ``n_words`` and is read once per step.  The gradient
+    of the squared misses is scaled by the domains' overlap among the documents that are still
+    read, so a few steps do; negative rates are set to 0 after each.  Domains without
+    any words can't be reached.  A step that leads away from the targets is halved.  Ends within
+    ``tolerance``, where even a small step leads away, or after ``max_steps`` readings.
     """
-    path = run_path(judged.sparkSession, "mixing")
-    cells = write_parquet(judged.groupBy("probabilities").agg(F.sum("n_words").alias("n_words")).coalesce(1), path)
     goal = np.array(list(targets.values()), float) / sum(targets.values())
     p, k = F.col("probabilities"), range(len(goal))
     steps: list[list[float]] = []
-    nearest = np.inf
+    nearest, halved = np.inf, 0
     for _ in range(max_steps + 1):
         words = F.col("n_words") * F.col("rate")
         read = F.when(F.col("rate") > 0, F.col("n_words")).otherwise(0)
-        sums = cells.withColumn("rate", rate_after(steps, p)).agg(
+        sums = judged.withColumn("rate", rate_after(steps, p)).agg(
             F.sum("n_words"), *[F.sum(words * p[i]) for i in k], *[F.sum(read * p[i] * p[j]) for i in k for j in k]
         )
         total, *found = [x or 0.0 for x in sums.first()]
@@ -157,8 +139,13 @@ def fit_rates(judged: DataFrame, targets: Mapping[str, float], tolerance: float
         shares, overlap = np.split(np.array(found, float) / total, [len(goal)])
         miss = shares - goal
         far = float(miss @ miss)
-        if far >= nearest * 0.99:
-            return steps[:-1] if far > nearest else steps
+        if far >= nearest:  # too far a step: documents left or joined those that are read
+            if halved == 8:
+                return steps[:-1]
+            steps[-1] = [x / 2 for x in steps[-1]]
+            halved += 1
+            continue
+        halved = 0
         nearest = far
         if np.abs(miss).max() < tolerance:
             break

@@ -27,12 +27,12 @@ def corpus(spark, n=300):
 
 def test_targets_are_met(spark):
     docs, labels = corpus(spark)
-    targets = {"cook": 0.2, "code": 0.5, "sea": 0.3}
+    targets = {"cook": 0.4, "code": 0.595, "sea": 0.005}
     rows = mixing.mix_sources(docs, labels, targets).collect()
     assert len(rows) == docs.count()
     total = sum(r["n_words"] for r in rows)
     for k, (domain, share) in enumerate(targets.items()):
-        assert abs(sum(r["n_words"] * r["rate"] * r["probabilities"][k] for r in rows) / total - share) < 1e-3
+        assert abs(sum(r["n_words"] * r["rate"] * r["probabilities"][k] for r in rows) / total - share) < 0.01 * share
     sure = [r for r in rows if r["n_words"] > 3]
     right = sum(list(targets)[max(range(3), key=lambda k: r["probabilities"][k])] == r["truth"] for r in sure)
     assert right > 0.97 * len(sure)
