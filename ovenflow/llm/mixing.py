@@ -12,9 +12,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +44,16 @@ def learn_domains(
     text_col: str = "text",
     labelled_rows: int = 10_000,
     min_documents: int = 3,
+    false_discovery: float = 0.05,
 ) -> PipelineModel | None:
     """Multinomial logistic regression on which tokens a text has, from about ``labelled_rows`` labelled documents at most.
 
     ``labels`` has the id and a string column ``domain``; a document with
     several labels counts for the first by name.  All tokens in at least ``min_documents``
-    sampled documents are features.  The L1 penalty keeps few of them, so a long text isn't
-    judged by the sum of many weak hints.  Where no token is that frequent there is nothing
-    to learn, and the result is None.
+    sampled documents are tested for whether they depend on the domain (chi-squared), and
+    those that do are features, about a share ``false_discovery`` of them by chance.  The L1
+    penalty keeps few, so a long text isn't judged by the sum of many weak hints.  Where
+    no token tells two domains apart there is nothing to learn, and the result is None.
     """
     known = labels.where(F.col("domain").isin(domains) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("domain").alias("_domain"))
     share = labelled_rows / max(known.count(), labelled_rows)
@@ -68,7 +70,17 @@ def learn_domains(
     vocabulary = [r["token"] for r in frequent.select("token").orderBy("token").collect()]
     if not vocabulary:
         return None
-    present = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_features")
+    present = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_present")
+    counted = present.transform(sample)
+    telling = (
+        UnivariateFeatureSelector(featuresCol="_present", labelCol="_domain", outputCol="_features", selectionMode="fdr")
+        .setFeatureType("categorical")
+        .setLabelType("categorical")
+        .setSelectionThreshold(false_discovery)
+        .fit(counted)
+    )
+    if not telling.selectedFeatures:
+        return None
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_domain",
@@ -80,7 +92,7 @@ def learn_domains(
         elasticNetParam=1.0,
         maxIter=100,
     )
-    return Pipeline(stages=[present, regression]).fit(sample)
+    return PipelineModel([present, telling, regression.fit(telling.transform(counted))])
 
 
 def judge_domains(docs: DataFrame, model: PipelineModel | None, n_domains: int, text_col: str = "text") -> DataFrame:
