@@ -22,12 +22,15 @@ from ovenflow.sources import csv_exports
 from ovenflow.sources.tables import CSV_LINES, ORDER_LINES, PREDICT_REQUESTS
 from ovenflow.streaming.sinks import read_batches, read_latest, write_batch, write_latest
 
+#: Files of about so many bytes in all make a micro-batch: enough to keep all cores busy, so that
+#: the fixed cost of a batch hardly counts, and little to repeat after a stop.
+BATCH_BYTES = 2 * 2**30
+
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    """The files of a folder as they land, in batches of ``BATCH_BYTES`` or of ``max_files`` files."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
 
 
 def _start(writer, checkpoint_dir: str, trigger: str, query_name: str) -> StreamingQuery:
@@ -50,7 +53,7 @@ def hourly_rollup_stream(
     source_dir: str,
     out_dir: str,
     trigger: str = "availableNow",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly demand table at ``out_dir/hourly`` current as order lines land.
 
