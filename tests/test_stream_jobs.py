@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from ovenflow.sources.tables import ORDER_LINES
+import numpy as np
+
+from ovenflow.modeling.boosting import TreesModel
+from ovenflow.sources.tables import ORDER_LINES, PREDICT_REQUESTS
 from ovenflow.streaming import jobs
 
 
@@ -24,3 +27,14 @@ def test_rollup_takes_landed_files_together(spark, tmp_path):
         jobs.hourly_rollup_stream(spark, source, str(tmp_path))
     assert batches(tmp_path) == 2
     assert {r["hour"]: r["total_quantity"] for r in jobs.read_hourly_table(spark, str(tmp_path)).collect()} == {11: 3, 12: 1, 13: 1}
+
+
+def test_scoring_takes_landed_files_together(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    body = '{"hour": 8, "day_of_week": 2, "month": 9}'  # made up for the test, as is the model
+    requests = spark.createDataFrame([(i, None, None, "c", body if i else "") for i in range(3)], PREDICT_REQUESTS)
+    requests.repartition(3).write.parquet(source)
+    model = TreesModel(["hour", "day_of_week", "month"], 1.5, np.zeros((1, 1), int), np.zeros((1, 1)), np.array([[0.0, 2.0]]))
+    jobs.request_scoring_stream(spark, source, model, str(tmp_path))
+    assert batches(tmp_path) == 1
+    assert sorted(map(tuple, jobs.read_stream_predictions(spark, str(tmp_path)).collect())) == [(i, 8.0, 2.0, 9.0, 3.5) for i in (1, 2)]
