@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 from ovenflow.modeling.boosting import TreesModel
-from ovenflow.sources.tables import ORDER_LINES, PREDICT_REQUESTS
+from ovenflow.sources.tables import CSV_LINES, ORDER_LINES, PREDICT_REQUESTS
 from ovenflow.streaming import jobs
 
 
@@ -38,3 +38,15 @@ def test_scoring_takes_landed_files_together(spark, tmp_path):
     jobs.request_scoring_stream(spark, source, model, str(tmp_path))
     assert batches(tmp_path) == 1
     assert sorted(map(tuple, jobs.read_stream_predictions(spark, str(tmp_path)).collect())) == [(i, 8.0, 2.0, 9.0, 3.5) for i in (1, 2)]
+
+
+def test_ingest_takes_landed_files_together(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    names = ",".join(f.name for f in ORDER_LINES.fields)
+    data = ",".join(map(str, order_line(7, 11)))  # an export made up for the test
+    for number, line in enumerate([names, data, data, "broken"], 1):
+        spark.createDataFrame([(number, "a.csv", number, line)], CSV_LINES).coalesce(1).write.mode("append").parquet(source)
+    jobs.export_ingest_stream(spark, source, str(tmp_path))
+    assert batches(tmp_path) == 1
+    assert sorted(map(tuple, jobs.read_ingested_lines(spark, str(tmp_path)).collect())) == [(*order_line(7, 11), "a.csv", n) for n in (2, 3)]
+    assert [r["line_no"] for r in jobs.read_quarantined_lines(spark, str(tmp_path)).collect()] == [4]
