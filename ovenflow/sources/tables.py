@@ -18,6 +18,9 @@ from ovenflow.modeling.util import broadcast_if_small
 from ovenflow.session import run_path
 from ovenflow.sources.sinks import write_parquet
 
+#: A line of whole CSV fields: plain ones without quotes, or quoted ones that end in the line.
+WHOLE_FIELDS = r'^(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+$'
+
 #: Stands for an empty CSV field while a file is read, so that it differs from empty text.
 NO_TEXT = "\x01"
 
@@ -88,15 +91,22 @@ def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_headers(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file`` and ``columns``: the names in the first line of every CSV file below the paths.
+    """``file``, ``columns`` and ``by_line`` of every CSV file below the paths.
 
-    Line by line the files can be split, and each split sends at most one line per file.
+    ``columns`` are the names in the first line.  ``by_line`` says that every line is a record
+    of its own: all of them hold whole fields, none is blank, and all end alike.  Line by line the
+    files can be split, and each split sends one short row per file.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
-    text = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file"), "value", place)
-    lines = text.groupBy("file").agg(F.min_by("value", "place").alias("line"))
-    names = F.split(F.regexp_replace("line", r"^\ufeff|\r$", ""), ",")
-    return lines.select("file", F.transform(names, lambda n: F.regexp_replace(n, r'^\s*"?|"?\s*$', "")).alias("columns"))
+    text = spark.read.text(list(paths), lineSep="\n").select(F.col("_metadata.file_path").alias("file"), "value", place)
+    line, windows = F.regexp_replace("value", r"\r$", ""), F.endswith("value", F.lit("\r"))
+    whole = ~line.contains("\r") & ~line.rlike(r"^[\x00-\x20]+$") & (~line.contains('"') | line.rlike(WHOLE_FIELDS))
+    lines = text.groupBy("file").agg(
+        F.min_by(F.regexp_extract("value", r"^[^\r]*", 0), "place").alias("line"),
+        (F.bool_and(whole) & (F.bool_and(windows) | ~F.bool_or(windows))).alias("by_line"),
+    )
+    names = F.split(F.regexp_replace("line", r"^\ufeff", ""), ",")
+    return lines.select("file", F.transform(names, lambda n: F.regexp_replace(n, r'^\s*"?|"?\s*$', "")).alias("columns"), "by_line")
 
 
 def read_order_lines_csv(spark: SparkSession, *paths: str) -> DataFrame:
@@ -105,19 +115,23 @@ def read_order_lines_csv(spark: SparkSession, *paths: str) -> DataFrame:
     Fields go to columns by the names in their own file's header, so files may
     have different column orders and further columns; a missing column is null.  Quoted
     fields may hold commas, doubled quotes and line breaks, and keep them; an empty field is
-    null, a quoted empty one is empty text.  Since a line break may be part of a field, a
-    file is read by one task; the files are dealt out.  Malformed numbers become null
+    null, a quoted empty one is empty text.  Large files are split among tasks; only a file
+    in which a line break is part of a field is read by one task.  Malformed numbers become null
     instead of failing the job; the cleaning step reports them.
     """
     headers = write_parquet(csv_headers(spark, *paths), run_path(spark, "csv-headers"))
     width = headers.agg(F.max(F.size("columns"))).first()[0] or 1
     fields = [f"_f{i}" for i in range(width)]
-    text = (
-        spark.read.schema(", ".join(f"{f} string" for f in fields))
-        .options(header=True, multiLine=True, escape='"', nullValue=NO_TEXT, emptyValue="")
-        .csv(list(paths))
-        .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"))
-    )
+    unsplit = [r["file"] for r in headers.where(~F.col("by_line")).select("file").collect()]
+
+    def records(multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"{f} string" for f in fields))
+        reader = reader.options(header=True, multiLine=multi_line, escape='"', nullValue=NO_TEXT, emptyValue="")
+        file = F.col("_metadata.file_path")
+        found = reader.csv(list(paths)).where(file.isin(unsplit) == F.lit(multi_line)) if unsplit else reader.csv(list(paths))
+        return found.select(F.array(*fields).alias("fields"), file.alias("file"))
+
+    text = records(False).union(records(True)) if unsplit else records(False)
     named = text.join(broadcast_if_small(headers, 100_000), "file")
     field = lambda name: F.get("fields", (F.array_position("columns", name) - 1).cast("int"))
     return named.select(*[field(f.name).try_cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields])

@@ -67,6 +67,20 @@ def test_files_in_two_column_orders(spark, tmp_path):
     assert sorted(map(tuple, found), key=lambda r: r[0]) == [*rows, (99, 7, *[None] * 10)]
 
 
+def test_large_files_are_split(spark, tmp_path):
+    # Made up for the test.
+    rows = [(i, i, 'a "b", c' if i % 2 else "", 1.0, None, "11:05:00", 0.5, 0.5, "M", " x ", "é", "y") for i in range(3000)]
+    lines = spark.createDataFrame(rows, ORDER_LINES).coalesce(1)
+    lines.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "a"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_order_lines_csv(spark, str(tmp_path / "a"))
+        assert found.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, found.collect())) == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_pairs_of_products(spark):
     rows = [(1, "x"), (1, "y"), (1, "y"), (2, "x"), (2, "y"), (3, "x"), (4, "z"), (5, None)]
     found = reports.pair_affinity(spark.createDataFrame(rows, "order_id int, pizza_name_id string")).collect()
