@@ -2,9 +2,9 @@
 
 A backtest fits the same kind of model to every fold and feature set.  These fits
 share their rows, so they are grown side by side: one pass over the rows per tree level
-sums the residuals of every fit by node, feature and bin, and the driver picks the
-splits from the sums.  The number of passes is that of a single fit, and what
-reaches the driver depends on the number of bins, not of rows.
+sums the residuals of every fit by node, feature and bin, and the executors pick the
+splits from the sums.  The number of passes is that of a single fit, and only the
+splits reach the driver.
 
 The passes are plain partition jobs on blocks of binned rows, because planning a query
 for each of some thousand short passes would take longer than the passes themselves.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ovenflow.modeling.folds import INDEX
+from ovenflow.modeling.util import summed
 
 #: Residuals are summed as whole multiples of this, so the order of tasks can't change a split.
 RESIDUAL_STEP = 2.0**-20
@@ -188,7 +189,7 @@ class BoostedTrees:
                 used = [np.sort(d.choice(x, max(1, round(self.colsample * len(x))), replace=False)) for d, x in zip(draws, lines)]
                 for level in range(self.max_depth):
                     grown.done, grown.level = tree, level
-                    self.split(grown, used, edges, self.level_sums(blocks, run, sets, grown, used, edges))
+                    self.grow_level(blocks, run, sets, grown, used, edges)
         finally:
             blocks.unpersist()
         return [self.model(s, grown, i, edges, features) for i, s in enumerate(sets)]
@@ -223,13 +224,15 @@ class BoostedTrees:
         tasks = max(1, math.ceil(n / TASK_ROWS))
         return rows.repartition(tasks, INDEX).mapInPandas(packed, "index binary, label binary, bins binary").rdd.map(block)
 
-    def level_sums(self, blocks, run: str, sets: Sequence[TrainingSet], grown: Growth, used: list[np.ndarray], edges: list[np.ndarray]) -> np.ndarray:
-        """Residuals and numbers of rows by training set, node, feature and bin, in one pass."""
-        starts = [np.cumsum([0, *[len(edges[c]) + 1 for c in columns]]) for columns in used]
+    def grow_level(self, blocks, run: str, sets: Sequence[TrainingSet], grown: Growth, used: list[np.ndarray], edges: list[np.ndarray]) -> None:
+        """Give every node of the level its best split, and the last level's children their values, in one pass."""
+        widths = [np.array([len(edges[c]) + 1 for c in columns]) for columns in used]
+        starts = [np.cumsum([0, *w]) for w in widths]
         nodes, level, tree = 2**grown.level, grown.level, grown.done
         subsample, seed, depth = self.subsample, self.seed, self.max_depth
 
-        def sums(partition: Iterator[Block]) -> Iterator[np.ndarray]:
+        def sums(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            """Residuals and numbers of rows of each training set by node, feature and bin."""
             out = [np.zeros((2, nodes * s[-1])) for s in starts]
             for block in partition:
                 known = residuals_of(run, block, sets, grown, depth)
@@ -241,37 +244,34 @@ class BoostedTrees:
                     cells = (block.bins[used[i]][:, rows] + (starts[i][:-1, None] + place[None, :])).ravel()
                     out[i][0] += np.bincount(cells, np.tile(whole, len(used[i])), out[i].shape[1])
                     out[i][1] += np.bincount(cells, minlength=out[i].shape[1])
-            yield np.concatenate([x.ravel() for x in out])
-
-        return blocks.mapPartitions(sums).treeReduce(lambda a, b: a + b)
-
-    def split(self, grown: Growth, used: list[np.ndarray], edges: list[np.ndarray], sums: np.ndarray) -> None:
-        """Give every node of the level its best split, and the last level's children their values."""
-        nodes, at = 2**grown.level, 0
-        every = np.arange(nodes)
-        for i, columns in enumerate(used):
-            widths = np.array([len(edges[c]) + 1 for c in columns])
-            size = 2 * nodes * widths.sum()
-            total, count = sums[at : at + size].reshape(2, nodes, -1)
-            at += size
-            column = np.repeat(np.arange(len(columns)), widths)
-            first = np.cumsum(widths) - widths
-            left, left_rows = (np.cumsum(x, axis=1) - (np.cumsum(x, axis=1) - x)[:, first][:, column] for x in (total, count))
-            all_rows, whole = left_rows[:, widths[0] - 1 : widths[0]], left[:, widths[0] - 1 : widths[0]]
-            parts = [(left, left_rows), (whole - left, all_rows - left_rows), (whole, all_rows)]
-            a, b, c = (self.shrunk(x * RESIDUAL_STEP) ** 2 / (n + self.l2) for x, n in parts)
-            allowed = (left_rows >= self.min_child_weight) & (all_rows - left_rows >= self.min_child_weight)
-            gain = np.where(allowed, a + b - c, -np.inf)
-            best = gain.argmax(axis=1)
-            splits = gain[every, best] > 1e-9
-            node = nodes - 1 + every
-            grown.columns[i, grown.done, node] = columns[column[best]]
-            grown.bins[i, grown.done, node] = np.where(splits, best - first[column[best]], NO_SPLIT)
-            if grown.level == self.max_depth - 1:
-                best = np.where(splits, best, widths[0] - 1)
-                sides = np.stack([left[every, best], whole[:, 0] - left[every, best]], axis=1) * RESIDUAL_STEP
-                rows = np.stack([left_rows[every, best], all_rows[:, 0] - left_rows[every, best]], axis=1)
-                grown.leaves[i, grown.done] = (self.learning_rate * self.shrunk(sides) / (rows + self.l2)).ravel()
+            yield from enumerate(out)
+
+        found = summed(blocks.mapPartitions(sums), lambda i, total: self.best_splits(total.reshape(2, nodes, -1), widths[i]))
+        for i, (columns, bins, leaves) in found.items():
+            node = nodes - 1 + np.arange(nodes)
+            grown.columns[i, tree, node], grown.bins[i, tree, node] = used[i][columns], bins
+            if level == depth - 1:
+                grown.leaves[i, tree] = leaves
+
+    def best_splits(self, sums: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node the feature and bin that split it best, and the values of both sides of all nodes."""
+        total, count = sums
+        every = np.arange(len(total))
+        column = np.repeat(np.arange(len(widths)), widths)
+        first = np.cumsum(widths) - widths
+        left, left_rows = (np.cumsum(x, axis=1) - (np.cumsum(x, axis=1) - x)[:, first][:, column] for x in (total, count))
+        all_rows, whole = left_rows[:, widths[0] - 1 : widths[0]], left[:, widths[0] - 1 : widths[0]]
+        parts = [(left, left_rows), (whole - left, all_rows - left_rows), (whole, all_rows)]
+        a, b, c = (self.shrunk(x * RESIDUAL_STEP) ** 2 / (n + self.l2) for x, n in parts)
+        allowed = (left_rows >= self.min_child_weight) & (all_rows - left_rows >= self.min_child_weight)
+        gain = np.where(allowed, a + b - c, -np.inf)
+        best = gain.argmax(axis=1)
+        splits = gain[every, best] > 1e-9
+        bins = np.where(splits, best - first[column[best]], NO_SPLIT)
+        end = np.where(splits, best, widths[0] - 1)
+        sides = np.stack([left[every, end], whole[:, 0] - left[every, end]], axis=1) * RESIDUAL_STEP
+        rows = np.stack([left_rows[every, end], all_rows[:, 0] - left_rows[every, end]], axis=1)
+        return column[best], bins, (self.learning_rate * self.shrunk(sides) / (rows + self.l2)).ravel()
 
     def model(self, chosen: TrainingSet, grown: Growth, i: int, edges: list[np.ndarray], features: list[str]) -> TreesModel:
         """A training set's trees with thresholds in place of bins."""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from ovenflow.modeling import boosting
 from ovenflow.modeling.boosting import BoostedTrees, TrainingSet
@@ -78,3 +80,13 @@ def test_learns_the_signal(spark, rows):
     scored = model.transform(spark.createDataFrame(rows[700:])[["d", "c", "y", "b", "a"]]).toPandas()
     assert ((scored["prediction"] - scored["y"]) ** 2).mean() < 0.1 * scored["y"].var()
     assert model.transform(spark.createDataFrame(rows[:0], "row_index long, a double, b double, c double, d double, y double")).count() == 0
+
+
+@pytest.mark.parametrize("task_rows", [1_000, 100])
+def test_sums_stay_with_the_executors(spark, rows, monkeypatch, task_rows):
+    monkeypatch.setattr(boosting, "TASK_ROWS", task_rows)
+    fetched, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: fetched.append(collect(rdd)) or fetched[-1])
+    fine = rows.assign(a=np.random.default_rng(1).permutation(900) / 7)  # as many bins as there can be
+    BoostedTrees(n_trees=2, **ALL_ROWS).fit(spark.createDataFrame(fine), ["a", "b"], "y")
+    assert len(fetched) == 6 and max(len(pickle.dumps(x)) for x in fetched) < 1_500
