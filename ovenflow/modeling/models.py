@@ -15,7 +15,8 @@
   random Fourier features (Rahimi and Recht, 2007) so it scales linearly in
   the rows.  Newton's method minimises the epsilon-insensitive loss with its corners rounded,
   ever less so.  A step is one pass that sums loss, slope and curvature over
-  all partitions, for all fits of a backtest at once, followed by small dense solves.
+  all partitions, for all fits of a backtest at once, followed by small dense solves
+  on the executors.
 
 Every fitted model has ``transform(df)``, which appends ``prediction`` and
 binds features by column name.
@@ -39,6 +40,7 @@ from pyspark.sql import types as T
 
 from ovenflow.modeling.boosting import BoostedTrees, TrainingSet
 from ovenflow.modeling.folds import INDEX
+from ovenflow.modeling.util import summed
 
 FEATURES_VECTOR = "features"
 
@@ -159,14 +161,14 @@ class RbfSvr:
     def _moments(self, rows: DataFrame, sets: Sequence[TrainingSet]) -> list[tuple[np.ndarray, np.ndarray, float]]:
         """Mean and spread of each training set's features, and its mean label."""
 
-        def parts(batch: pd.DataFrame) -> Iterator[np.ndarray]:
-            for s in sets:
+        def parts(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+            for i, s in enumerate(sets):
                 own = _inside(batch, s)
                 x = own[list(s.features)].to_numpy()
-                yield np.concatenate([[len(own), own["_y"].sum()], x.sum(axis=0), (x**2).sum(axis=0)])
+                yield i, np.concatenate([[len(own), own["_y"].sum()], x.sum(axis=0), (x**2).sum(axis=0)])
 
-        out = []
-        for found in _summed(rows, parts, [2 + 2 * len(s.features) for s in sets]):
+        out, sums = [], _summed(rows, parts, {i: 2 + 2 * len(s.features) for i, s in enumerate(sets)}, lambda _, total: total)
+        for found in map(sums.get, range(len(sets))):
             n, (mean, square) = max(found[0], 1), found[2:].reshape(2, -1) / max(found[0], 1)
             scale = np.sqrt(np.maximum(square - mean**2, 0))
             out.append((mean, np.where(scale > 1e-9 * (1 + np.abs(mean)), scale, 1.0), found[1] / n))
@@ -188,7 +190,7 @@ class RbfSvr:
             going = [i for i, p in enumerate(paths) if not p.done]
             tried = {i: (paths[i].at + paths[i].step, self.roundings[paths[i].rounding]) for i in going}
 
-            def parts(batch: pd.DataFrame, tried=tried) -> Iterator[np.ndarray]:
+            def parts(batch: pd.DataFrame, tried=tried) -> Iterator[tuple[int, np.ndarray]]:
                 for i, (theta, width) in tried.items():
                     own = _inside(batch, sets[i])
                     z = np.column_stack([models[i].components(own), np.ones(len(own))])
@@ -197,17 +199,21 @@ class RbfSvr:
                     bent, out = (beyond > 0) & (beyond < width), beyond >= width
                     loss = c * np.where(out, beyond - width / 2, np.where(bent, beyond**2 / (2 * width), 0))
                     slope = c * np.sign(error) * np.where(out, 1.0, np.where(bent, beyond / width, 0))
-                    yield np.concatenate([[loss.sum()], z.T @ slope, (z[bent].T @ z[bent]).ravel() * c / width])
+                    yield i, np.concatenate([[loss.sum()], z.T @ slope, (z[bent].T @ z[bent]).ravel() * c / width])
 
-            for i, found in zip(going, _summed(rows, parts, [1 + size + size**2] * len(going))):
-                path, theta = paths[i], tried[i][0]
-                loss = found[0] + (held * theta**2).sum() / 2
+            def newton(i: int, total: np.ndarray, tried=tried) -> tuple[float, np.ndarray, np.ndarray]:
+                """Loss and slope where the fit is now, and the step from there."""
+                theta = tried[i][0]
+                slope = total[1 : 1 + size] + held * theta
+                curve = total[1 + size :].reshape(size, size) + np.diag(held + 1e-6)
+                return total[0] + (held * theta**2).sum() / 2, slope, -np.linalg.solve(curve, slope)
+
+            for i, (loss, slope, step) in _summed(rows, parts, dict.fromkeys(going, 1 + size + size**2), newton).items():
+                path = paths[i]
                 if loss > path.loss + 1e-4 * path.slope and np.abs(path.step).max() > 1e-12:
                     path.step, path.slope = path.step / 2, path.slope / 2
                     continue
-                slope = found[1 : 1 + size] + held * theta
-                curve = found[1 + size :].reshape(size, size) + np.diag(held + 1e-6)
-                path.at, path.loss, path.step = theta, loss, -np.linalg.solve(curve, slope)
+                path.at, path.loss, path.step = tried[i][0], loss, step
                 path.slope = float(slope @ path.step)
                 models[i].iterations = turn
                 if -path.slope < self.tol * (1 + loss):
@@ -226,17 +232,23 @@ def _inside(batch: pd.DataFrame, chosen: TrainingSet) -> pd.DataFrame:
     return batch[(batch[INDEX] < chosen.rows_before) & batch["_y"].between(chosen.lower, chosen.upper)]
 
 
-def _summed(rows: DataFrame, parts: Callable[[pd.DataFrame], Iterator[np.ndarray]], sizes: list[int]) -> list[np.ndarray]:
-    """Sum the arrays that ``parts`` gives for each batch over all rows, in one pass."""
+def _summed(
+    rows: DataFrame,
+    parts: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]],
+    sizes: dict[int, int],
+    finish: Callable[[int, np.ndarray], object],
+) -> dict[int, object]:
+    """Sum the numbered arrays that ``parts`` gives for each batch over all rows; see ``summed``."""
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(sum(sizes))
+        total = {i: np.zeros(size) for i, size in sizes.items()}
         for batch in batches:
-            total += np.concatenate(list(parts(batch)))
-        yield pd.DataFrame({"part": [total.tobytes()]})
+            for i, part in parts(batch):
+                total[i] += part
+        yield pd.DataFrame({"number": list(total), "part": [t.tobytes() for t in total.values()]})
 
-    found = rows.mapInPandas(partial, "part binary").rdd.map(lambda r: np.frombuffer(r["part"]))
-    return np.split(found.treeReduce(lambda a, b: a + b), np.cumsum(sizes)[:-1])
+    found = rows.mapInPandas(partial, "number int, part binary").rdd
+    return summed(found.map(lambda r: (r["number"], np.frombuffer(r["part"]))), finish)
 
 
 MODELS = {

@@ -13,6 +13,7 @@ from pyspark import RDD
 from ovenflow.modeling import boosting
 from ovenflow.modeling.boosting import BoostedTrees, TrainingSet
 from ovenflow.modeling.folds import INDEX
+from ovenflow.modeling.models import RbfSvr
 
 ALL_ROWS = {"subsample": 1.0, "colsample": 1.0}
 
@@ -90,3 +91,6 @@ def test_sums_stay_with_the_executors(spark, rows, monkeypatch, task_rows):
     fine = rows.assign(a=np.random.default_rng(1).permutation(900) / 7)  # as many bins as there can be
     BoostedTrees(n_trees=2, **ALL_ROWS).fit(spark.createDataFrame(fine), ["a", "b"], "y")
     assert len(fetched) == 6 and max(len(pickle.dumps(x)) for x in fetched) < 1_500
+    fetched.clear()
+    RbfSvr(n_components=50, task_rows=task_rows).fit(spark.createDataFrame(fine), ["a", "b"], "y")
+    assert len(fetched) > 3 and max(len(pickle.dumps(x)) for x in fetched) < 2_500
