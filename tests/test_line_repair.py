@@ -14,7 +14,7 @@ from ovenflow.modeling.boosting import BoostedTrees
 from ovenflow.operators import cleaning, reports
 from ovenflow.operators.features import HOUR_KEY
 from ovenflow.plans import forecast, planning, sales
-from ovenflow.sources.tables import ORDER_LINES, read_order_lines, read_order_lines_csv
+from ovenflow.sources.tables import ORDER_LINES, csv_headers, read_order_lines, read_order_lines_csv
 
 
 def plain_name(text, names):
@@ -81,6 +81,23 @@ def test_large_files_are_split(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_only_files_with_whole_lines_are_split(spark, tmp_path):
+    # Made up for the test: files that differ in their line ends and quotes.
+    files = {
+        "plain": (b"a,b\n1,2\n", True),
+        "windows": (b"a,b\r\n1,2\r\n", True),
+        "doubled": (b'a,b\n"say ""hi"", you",2\n', True),
+        "mixed": (b"a,b\r\n1,2\n", False),
+        "broken": (b'a,b\n1,"x\ny"\n', False),
+        "blank": (b"a,b\n  \n1,2\n", False),
+        "stray": (b'a,b\n5" x,"y\nz"\n', False),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = {r["file"].rsplit("/", 1)[-1]: (r["columns"], r["by_line"]) for r in csv_headers(spark, str(tmp_path)).collect()}
+    assert found == {name: (["a", "b"], by_line) for name, (_, by_line) in files.items()}
+
+
 def test_pairs_of_products(spark):
     rows = [(1, "x"), (1, "y"), (1, "y"), (2, "x"), (2, "y"), (3, "x"), (4, "z"), (5, None)]
     found = reports.pair_affinity(spark.createDataFrame(rows, "order_id int, pizza_name_id string")).collect()
