@@ -36,6 +36,20 @@ def tokens(text_col: str) -> F.Column:
     return F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN), F.lit(0))
 
 
+def labelled_tokens(docs: DataFrame, drawn: DataFrame, domain: F.Column, id_col: str, text_col: str) -> DataFrame:
+    """``_domain`` and the distinct ``_tokens`` of the documents in ``drawn`` that have any.
+
+    A text has tokens if it holds more than white space.  Spark tests that before the join, on
+    every document, so the test mustn't split the text.
+    """
+    return (
+        docs.select(id_col, text_col)
+        .where(F.col(text_col).rlike(r"\S"))
+        .join(drawn, id_col)
+        .select(domain.cast("double").alias("_domain"), F.array_distinct(tokens(text_col)).alias("_tokens"))
+    )
+
+
 def learn_domains(
     docs: DataFrame,
     labels: DataFrame,
@@ -60,10 +74,7 @@ def learn_domains(
     drawn = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
     number = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("_domain")) - 1
     sample = write_parquet(
-        docs.select(id_col, text_col)
-        .join(broadcast_if_small(drawn, 2 * labelled_rows), id_col)
-        .select(number.cast("double").alias("_domain"), F.array_distinct(tokens(text_col)).alias("_tokens"))
-        .where(F.size("_tokens") > 0),
+        labelled_tokens(docs, broadcast_if_small(drawn, 2 * labelled_rows), number, id_col, text_col),
         run_path(docs.sparkSession, "labelled-documents"),
     ).coalesce(8)  # small, and read once per step of the fit
     frequent = sample.select(F.explode("_tokens").alias("token")).groupBy("token").count().where(F.col("count") >= min_documents)
@@ -71,16 +82,17 @@ def learn_domains(
     if not vocabulary:
         return None
     present = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_present")
-    counted = present.transform(sample)
     telling = (
         UnivariateFeatureSelector(featuresCol="_present", labelCol="_domain", outputCol="_features", selectionMode="fdr")
         .setFeatureType("categorical")
         .setLabelType("categorical")
         .setSelectionThreshold(false_discovery)
-        .fit(counted)
+        .fit(present.transform(sample))
     )
     if not telling.selectedFeatures:
         return None
+    features = [vocabulary[i] for i in sorted(telling.selectedFeatures)]
+    chosen = CountVectorizerModel.from_vocabulary(features, inputCol="_tokens", outputCol="_features")
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_domain",
@@ -92,7 +104,7 @@ def learn_domains(
         elasticNetParam=1.0,
         maxIter=100,
     )
-    return PipelineModel([present, telling, regression.fit(telling.transform(counted))])
+    return PipelineModel([chosen, regression.fit(chosen.transform(sample))])
 
 
 def judge_domains(docs: DataFrame, model: PipelineModel | None, n_domains: int, text_col: str = "text") -> DataFrame:

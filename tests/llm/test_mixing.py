@@ -44,3 +44,14 @@ def test_unreachable_and_empty(spark):
     assert mixing.mix_sources(docs.limit(0), labels, {"cook": 1, "code": 1}).collect() == []
     rows = mixing.mix_sources(docs, labels.limit(0), {"cook": 1, "code": 1}).collect()
     assert len(rows) == docs.count() and all(r["rate"] >= 0 for r in rows)
+
+
+def test_only_drawn_documents_are_split(spark, tmp_path):
+    docs, labels = corpus(spark, 40)
+    more = spark.createDataFrame([(41, " \n\t"), (42, "\u00a0"), (43, "!")], "doc_id int, text string")
+    docs.select("doc_id", "text").union(more).write.parquet(str(tmp_path / "docs"))
+    drawn = F.broadcast(spark.range(20, 44).select(F.col("id").cast("int").alias("doc_id")))
+    found = mixing.labelled_tokens(spark.read.parquet(str(tmp_path / "docs")), drawn, F.lit(1), "doc_id", "text")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_extract_all") < plan.index("Join") and plan.count("regexp_extract_all") == 1
+    assert found.count() == 20 + 3 and found.where(F.size("_tokens") == 0).count() == 0
