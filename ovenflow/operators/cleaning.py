@@ -188,8 +188,10 @@ def repair_order_lines(raw: DataFrame) -> DataFrame:
 def dedupe_order_lines(raw: DataFrame, key: str = "pizza_id") -> DataFrame:
     """Keep one row per line id; rows sharing the id are re-exported copies.
 
-    ``dropDuplicates`` on the key plans as a partial aggregation before the
-    shuffle, so a heavily copied id is collapsed on the map side and never
-    gathers all its copies in one task.
+    To keep whole rows, ``dropDuplicates`` sorts them before it shuffles.  Over the files that
+    would be all rows of an input split, many times its compressed size, so the rows are shuffled
+    to smaller parts first.  The copies of one id go to several parts and are collapsed there, so
+    a heavily copied id never gathers all its copies in one task.
     """
-    return raw.dropDuplicates([key])
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(64))
+    return raw.repartition(key, part).dropDuplicates([key])

@@ -55,6 +55,16 @@ def test_repair_equals_plain_rules(spark, request, dataset):
     assert any(r["repaired"] for r in mended.values())
 
 
+def test_lines_are_shuffled_before_they_are_sorted(spark, tmp_path):
+    # Made up for the test: one line was exported again and again.
+    rows = spark.range(6000).select(F.greatest("id", F.lit(5000)).alias("pizza_id"), F.lit("x").alias("pizza_name"))
+    rows.write.parquet(str(tmp_path / "lines"))
+    unique = cleaning.dedupe_order_lines(spark.read.parquet(str(tmp_path / "lines")))
+    plan = unique._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Sort")
+    assert sorted(map(tuple, unique.collect())) == [(i, "x") for i in range(5000, 6000)]
+
+
 def test_files_in_two_column_orders(spark, tmp_path):
     # Made up for the test: texts that a careless reader would change.
     texts = ["a,b", 'say "hi"', "two\nlines", "two\r\nlines", " space ", "", None, "back\\slash", "é", "a,b"]
